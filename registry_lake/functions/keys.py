@@ -28,11 +28,9 @@ def compose_registry_key(base: Column | str, branch: Column | str, check: Column
 
 
 def _mod11_digit(digits: Column, weights: tuple[int, ...]) -> Column:
-    total = None
-    for i, w in enumerate(weights):
-        term = F.substring(digits, i + 1, 1).cast("int") * F.lit(w)
-        total = term if total is None else total + term
-    rest = total % 11
+    """Modulo-11 check digit of an int array under ``weights``."""
+    products = F.zip_with(digits, F.array(*[F.lit(w) for w in weights]), lambda d, w: d * w)
+    rest = F.aggregate(products, F.lit(0), lambda acc, x: acc + x) % 11
     return F.when(rest < 2, F.lit(0)).otherwise(F.lit(11) - rest)
 
 
@@ -40,9 +38,9 @@ def check_digits(base: Column | str, branch: Column | str) -> Column:
     """The two check digits of ``base || branch`` (8 + 4 ASCII digits) as a
     2-character string; NULL unless both parts are exactly that shape."""
     b, o = _c(base), _c(branch)
-    twelve = F.concat(b, o)
+    twelve = F.transform(F.split(F.concat(b, o), ""), lambda x: x.cast("int"))
     first = _mod11_digit(twelve, FIRST_DIGIT_WEIGHTS)
-    second = _mod11_digit(F.concat(twelve, first.cast("string")), SECOND_DIGIT_WEIGHTS)
+    second = _mod11_digit(F.concat(twelve, F.array(first)), SECOND_DIGIT_WEIGHTS)
     ok = b.rlike(r"^[0-9]{8}$") & o.rlike(r"^[0-9]{4}$")
     return F.when(ok, F.concat(first.cast("string"), second.cast("string")))
 

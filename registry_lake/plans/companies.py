@@ -10,6 +10,7 @@ from registry_lake.functions.parsing import read_int
 from registry_lake.operators.lookup import with_description
 from registry_lake.operators.quantiles import lower_quantile
 from registry_lake.plans.common import capital, current_companies as _current_companies
+from registry_lake.plans.sql_text import CUR_EMP, as_int, as_money, lookup
 
 # Relative rank error of the approximate quantiles: 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
@@ -34,15 +35,16 @@ def capital_by_form(cur: DataFrame, naturezas: DataFrame) -> DataFrame:
 def outliers(cur: DataFrame, factor: int = 10) -> DataFrame:
     rows = cur.select("cnpj_basico", read_int("porte_da_empresa").alias("size"),
                       capital().alias("capital")).where(F.col("capital").isNotNull())
-    med = lower_quantile(rows, ["size"], "capital", 0.5, "median")
-    with_med = rows.join(med, rows["size"].eqNullSafe(med["size"])).select(
-        rows["cnpj_basico"], rows["size"], "capital", "median",
+    med = lower_quantile(rows, ["size"], "capital", 0.5, "median").withColumnRenamed("size", "_ms")
+    with_med = rows.join(med, rows["size"].eqNullSafe(med["_ms"])).select(
+        "cnpj_basico", "size", "capital", "median",
         F.abs(F.col("capital") - F.col("median")).alias("_dev"))
-    mad = lower_quantile(with_med, ["size"], "_dev", 0.5, "mad")
+    mad = lower_quantile(with_med.select("size", "_dev"), ["size"], "_dev", 0.5, "mad") \
+        .withColumnRenamed("size", "_ds")
     return (
-        with_med.join(mad, with_med["size"].eqNullSafe(mad["size"]))
+        with_med.join(mad, with_med["size"].eqNullSafe(mad["_ds"]))
         .where((F.col("mad") > 0) & (F.col("_dev") > F.col("mad") * factor))
-        .select("cnpj_basico", with_med["size"].cast("int").alias("size"),
+        .select("cnpj_basico", F.col("size").cast("int").alias("size"),
                 F.col("capital").cast("decimal(18,2)"), F.col("median").cast("decimal(18,2)"),
                 F.col("mad").cast("decimal(18,2)"))
     )
@@ -75,3 +77,36 @@ def capital_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_capital_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return capital_quantiles(current_companies(spark, root))
+
+
+# --- reference SQL (DuckDB) stating what each job returns -------------------
+
+def _lower_median_sql(rows: str, group: str, value: str, name: str) -> str:
+    return f"""(SELECT {group}, min({value}) AS {name} FROM (
+        SELECT {group}, {value}, row_number() OVER (PARTITION BY {group} ORDER BY {value}) AS rn,
+               count(*) OVER (PARTITION BY {group}) AS n
+        FROM {rows} WHERE {value} IS NOT NULL) WHERE rn >= ceil(n * 0.5) GROUP BY 1)"""
+
+
+CURRENT_COMPANIES_SQL = f"SELECT * FROM {CUR_EMP}"
+
+CAPITAL_BY_LEGAL_FORM_SQL = f"""
+WITH c AS (SELECT natureza_juridica, {as_money('capital_social_da_empresa')} AS v FROM {CUR_EMP}),
+a AS (SELECT natureza_juridica, count(*) AS companies, count(v) AS with_capital,
+             CAST(coalesce(sum(v), 0) AS DECIMAL(38, 2)) AS total_capital FROM c GROUP BY 1),
+m AS {_lower_median_sql('c', 'natureza_juridica', 'v', 'median_capital')}
+SELECT a.natureza_juridica, l.descricao, a.companies, a.with_capital, a.total_capital,
+       CAST(m.median_capital AS DECIMAL(18, 2)) AS median_capital
+FROM a LEFT JOIN m ON a.natureza_juridica IS NOT DISTINCT FROM m.natureza_juridica
+LEFT JOIN {lookup('naturezas')} l ON trim(a.natureza_juridica) = l.code"""
+
+CAPITAL_OUTLIERS_SQL = f"""
+WITH c AS (SELECT cnpj_basico, {as_int('porte_da_empresa')} AS size,
+                  {as_money('capital_social_da_empresa')} AS capital FROM {CUR_EMP}),
+v AS (SELECT * FROM c WHERE capital IS NOT NULL),
+m AS {_lower_median_sql('v', 'size', 'capital', 'median')},
+d AS (SELECT v.*, m.median, abs(v.capital - m.median) AS dev FROM v JOIN m ON v.size IS NOT DISTINCT FROM m.size),
+md AS {_lower_median_sql('d', 'size', 'dev', 'mad')}
+SELECT d.cnpj_basico, CAST(d.size AS INTEGER) AS size, d.capital, CAST(d.median AS DECIMAL(18, 2)) AS median,
+       CAST(md.mad AS DECIMAL(18, 2)) AS mad
+FROM d JOIN md ON d.size IS NOT DISTINCT FROM md.size WHERE md.mad > 0 AND d.dev > 10 * md.mad"""

@@ -22,6 +22,7 @@ from registry_lake.functions.parsing import (
     read_int,
 )
 from registry_lake.operators.lookup import with_description
+from registry_lake.plans.sql_text import CUR_EST, as_date, as_int, lookup, status_label
 from registry_lake.plans.common import (
     count_if,
     current_establishments as _current_establishments,
@@ -320,3 +321,135 @@ def head_office_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
     return frequent_activities(_cur(spark, root))
+
+
+# --- reference SQL (DuckDB) stating what each job returns -------------------
+
+_SIT = as_int("situacao_cadastral")
+_IDENT = as_int("identificador_matriz_filial")
+
+CURRENT_ESTABLISHMENTS_SQL = f"SELECT * FROM {CUR_EST}"
+
+COMPANY_BRANCH_SUMMARY_SQL = f"""
+SELECT cnpj_basico, count(*) AS establishments,
+       count(*) FILTER (WHERE {_SIT} = 2) AS active,
+       count(*) FILTER (WHERE {_IDENT} = 2) AS branches,
+       count(DISTINCT uf) AS states, count(DISTINCT municipio) AS municipalities,
+       min({as_date('data_de_inicio_atividade')}) AS first_start
+FROM {CUR_EST} GROUP BY cnpj_basico"""
+
+ACTIVE_BY_MUNICIPALITY_SQL = f"""
+SELECT c.municipio, l.descricao AS nome, count(*) AS establishments,
+       count(*) FILTER (WHERE {_SIT} = 2) AS active
+FROM {CUR_EST} c LEFT JOIN {lookup('municipios')} l ON trim(c.municipio) = l.code
+GROUP BY c.municipio, l.descricao"""
+
+OPENINGS_CLOSURES_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT uf, strftime({as_date('data_de_inicio_atividade')}, '%Y-%m') AS om,
+         CASE WHEN {_SIT} = 8 THEN strftime({as_date('data_situacao_cadastral')}, '%Y-%m') END AS cm
+  FROM {CUR_EST}),
+ev AS (SELECT om AS month, uf, 1 AS o, 0 AS c FROM c WHERE om IS NOT NULL
+       UNION ALL SELECT cm, uf, 0, 1 FROM c WHERE cm IS NOT NULL)
+SELECT month, uf, CAST(sum(o) AS BIGINT) AS opened, CAST(sum(c) AS BIGINT) AS closed
+FROM ev GROUP BY month, uf"""
+
+TOP_ACTIVITIES_BY_STATE_SQL = f"""
+WITH a AS (
+  SELECT uf, cnae_fiscal_principal AS cnae, count(*) AS establishments FROM {CUR_EST}
+  WHERE {_SIT} = 2 AND uf IS NOT NULL AND cnae_fiscal_principal IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY uf ORDER BY establishments DESC, cnae) AS rank FROM a)
+SELECT r.uf, CAST(r.rank AS INTEGER) AS rank, r.cnae, l.descricao, r.establishments
+FROM r LEFT JOIN {lookup('cnaes')} l ON trim(r.cnae) = l.code WHERE r.rank <= 10"""
+
+SECONDARY_ACTIVITY_COUNTS_SQL = f"""
+WITH c AS (SELECT row_number() OVER () AS id, trim(cnae_fiscal_principal) AS p,
+                  cnae_fiscal_secundaria AS s FROM {CUR_EST}),
+sec AS (SELECT DISTINCT id, trim(x) AS cnae FROM (
+          SELECT id, unnest(string_split(s, ',')) AS x FROM c WHERE s IS NOT NULL) WHERE trim(x) <> ''),
+pr AS (SELECT p AS cnae, count(*) AS n FROM c WHERE p IS NOT NULL AND p <> '' GROUP BY 1),
+se AS (SELECT cnae, count(*) AS n FROM sec GROUP BY 1)
+SELECT coalesce(pr.cnae, se.cnae) AS cnae, CAST(coalesce(pr.n, 0) AS BIGINT) AS as_principal,
+       CAST(coalesce(se.n, 0) AS BIGINT) AS as_secondary
+FROM pr FULL JOIN se ON pr.cnae = se.cnae"""
+
+
+def _norm_sql(x: str) -> str:
+    return f"NULLIF(trim(regexp_replace(upper(strip_accents({x})), '\\s+', ' ', 'g')), '')"
+
+
+SHARED_ADDRESS_CLUSTERS_SQL = f"""
+WITH c AS (
+  SELECT cnpj_basico, regexp_replace(cep, '[^0-9]', '', 'g') AS d, {_norm_sql('numero')} AS n,
+         {_norm_sql('tipo_de_logradouro')} AS t, {_norm_sql('logradouro')} AS l
+  FROM {CUR_EST} WHERE {_SIT} = 2)
+SELECT lpad(d, 8, '0') AS cep, concat_ws(' ', t, l, n) AS address, count(*) AS establishments,
+       count(DISTINCT cnpj_basico) AS companies
+FROM c WHERE length(d) BETWEEN 1 AND 8 AND n IS NOT NULL AND n NOT IN ('S/N', 'SN', '0')
+GROUP BY 1, 2 HAVING count(DISTINCT cnpj_basico) >= 3"""
+
+SHARED_CONTACT_CLUSTERS_SQL = f"""
+WITH c AS (
+  SELECT cnpj_basico, regexp_replace(ddd_1, '[^0-9]', '', 'g') AS dd,
+         regexp_replace(telefone_1, '[^0-9]', '', 'g') AS tt, lower(trim(correio_eletronico)) AS m
+  FROM {CUR_EST}),
+v AS (SELECT cnpj_basico, 'phone' AS kind, dd || tt AS value FROM c WHERE dd <> '' AND tt <> ''
+      UNION ALL
+      SELECT cnpj_basico, 'email', m FROM c WHERE regexp_full_match(m, '[^@]+@[^@]+'))
+SELECT kind, value, count(*) AS establishments, count(DISTINCT cnpj_basico) AS companies
+FROM v GROUP BY 1, 2 HAVING count(DISTINCT cnpj_basico) >= 3"""
+
+EMAIL_DOMAIN_COUNTS_SQL = f"""
+WITH c AS (SELECT lower(trim(correio_eletronico)) AS m FROM {CUR_EST})
+SELECT CASE WHEN regexp_full_match(m, '[^@\\s]+@[^@\\s]+') THEN split_part(m, '@', 2) END AS domain,
+       count(*) AS establishments
+FROM c WHERE m IS NOT NULL AND m <> '' GROUP BY 1"""
+
+SPECIAL_SITUATION_REPORT_SQL = f"""
+SELECT trim(situacao_especial) AS situacao, uf, count(*) AS establishments,
+       min({as_date('data_da_situacao_especial')}) AS first_date,
+       max({as_date('data_da_situacao_especial')}) AS last_date
+FROM {CUR_EST} WHERE situacao_especial IS NOT NULL AND trim(situacao_especial) <> ''
+GROUP BY 1, 2"""
+
+STATUS_REASON_BREAKDOWN_SQL = f"""
+WITH a AS (SELECT {_SIT} AS status, motivo_situacao_cadastral, count(*) AS n FROM {CUR_EST} GROUP BY 1, 2)
+SELECT CAST(status AS INTEGER) AS status, {status_label('status')} AS label, a.motivo_situacao_cadastral,
+       l.descricao AS motivo, n AS establishments
+FROM a LEFT JOIN {lookup('motivos')} l ON trim(a.motivo_situacao_cadastral) = l.code"""
+
+FOREIGN_ESTABLISHMENTS_SQL = f"""
+WITH f AS (SELECT * FROM {CUR_EST}
+           WHERE trim(uf) = 'EX'
+              OR (nome_da_cidade_no_exterior IS NOT NULL AND trim(nome_da_cidade_no_exterior) <> ''))
+SELECT f.pais, l.descricao AS pais_nome, count(*) AS establishments,
+       count(*) FILTER (WHERE {_SIT} = 2) AS active,
+       count(DISTINCT NULLIF(trim(nome_da_cidade_no_exterior), '')) AS cities
+FROM f LEFT JOIN {lookup('paises')} l ON trim(f.pais) = l.code GROUP BY f.pais, l.descricao"""
+
+CEP_PREFIX_DENSITY_SQL = f"""
+WITH c AS (SELECT uf, regexp_replace(cep, '[^0-9]', '', 'g') AS d, situacao_cadastral FROM {CUR_EST})
+SELECT uf, substr(lpad(d, 8, '0'), 1, 5) AS prefix, count(*) AS establishments,
+       count(*) FILTER (WHERE {_SIT} = 2) AS active
+FROM c WHERE length(d) BETWEEN 1 AND 8 GROUP BY 1, 2"""
+
+COHORT_SURVIVAL_SQL = f"""
+WITH c AS (SELECT {as_date('data_de_inicio_atividade')} AS s,
+                  CASE WHEN {_SIT} = 8 THEN {as_date('data_situacao_cadastral')} END AS cl
+           FROM {CUR_EST}),
+k AS (SELECT unnest([1, 2, 3, 5]) AS years),
+x AS (SELECT CAST(year(s) AS INTEGER) AS cohort, CAST(years AS INTEGER) AS years,
+             coalesce(cl < CAST(s + to_years(years) AS DATE), false) AS closed
+      FROM c, k WHERE s IS NOT NULL)
+SELECT cohort, years, count(*) AS establishments, count(*) FILTER (WHERE closed) AS closed,
+       1 - (count(*) FILTER (WHERE closed)) / count(*) AS survival
+FROM x GROUP BY 1, 2"""
+
+HEAD_OFFICE_ANOMALIES_SQL = f"""
+SELECT cnpj_basico, count(*) AS establishments, count(*) FILTER (WHERE {_IDENT} = 1) AS head_offices
+FROM {CUR_EST} GROUP BY 1 HAVING count(*) FILTER (WHERE {_IDENT} = 1) <> 1"""
+
+APPROX_TOP_ACTIVITIES_SQL = f"""
+WITH c AS (SELECT cnae_fiscal_principal AS cnae FROM {CUR_EST})
+SELECT cnae, count(*) AS establishments FROM c WHERE cnae IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)"""

@@ -52,9 +52,9 @@ def networks(cur_partners: DataFrame) -> DataFrame:
         F.col("node").startswith("C:").alias("is_company"),
     )
     stats = members.groupBy("component").agg(
-        F.sum(F.when("is_company", 1).otherwise(0)).cast("bigint").alias("companies"),
+        F.sum(F.when(F.col("is_company"), 1).otherwise(0)).cast("bigint").alias("companies"),
         F.sum(F.when(~F.col("is_company"), 1).otherwise(0)).cast("bigint").alias("persons"),
-        F.min(F.when("is_company", F.col("node"))).alias("network"),
+        F.min(F.when(F.col("is_company"), F.col("node"))).alias("network"),
     ).where(F.col("companies") >= 2)
     return (
         members.where("is_company").join(stats, "component")

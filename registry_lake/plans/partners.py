@@ -10,6 +10,7 @@ from registry_lake.functions.codes import PARTNER_AGE_BAND, decode_int_code
 from registry_lake.functions.parsing import blank_to_null, normalise_text, read_int
 from registry_lake.operators.lookup import with_description
 from registry_lake.plans.common import count_if, current_partners as _current_partners, is_code
+from registry_lake.plans.sql_text import CUR_PARTNERS, as_int, lookup
 
 LEGAL_ENTITY, PERSON, FOREIGN = 1, 2, 3
 MINOR_BAND = 1
@@ -93,3 +94,44 @@ def minor_partners_without_representative(spark: SparkSession, root: str) -> Dat
 
 def foreign_partners_by_country(spark: SparkSession, root: str) -> DataFrame:
     return foreign_by_country(_cur(spark, root), C.read_table(spark, root, C.COUNTRIES))
+
+
+# --- reference SQL (DuckDB) stating what each job returns -------------------
+
+_TYPE = as_int("identificador_de_socio")
+_BAND = as_int("faixa_etaria")
+
+PARTNERS_PER_COMPANY_SQL = f"""
+SELECT cnpj_basico, count(*) AS partners, count(*) FILTER (WHERE {_TYPE} = 2) AS persons,
+       count(*) FILTER (WHERE {_TYPE} = 1) AS legal_entities,
+       count(*) FILTER (WHERE {_TYPE} = 3) AS foreigners,
+       count(*) FILTER (WHERE {_BAND} = 1) AS minors
+FROM {CUR_PARTNERS} GROUP BY 1"""
+
+PARTNER_AGE_PROFILE_SQL = f"""
+WITH a AS (SELECT {_BAND} AS band, qualificacao_do_socio, count(*) AS partners
+           FROM {CUR_PARTNERS} WHERE {_TYPE} = 2 GROUP BY 1, 2)
+SELECT CAST(band AS INTEGER) AS band,
+       CASE band WHEN 0 THEN 'Nao se Aplica' WHEN 1 THEN 'Entre 0 a 12 Anos'
+         WHEN 2 THEN 'Entre 13 a 20 Anos' WHEN 3 THEN 'Entre 21 a 30 Anos'
+         WHEN 4 THEN 'Entre 31 a 40 Anos' WHEN 5 THEN 'Entre 41 a 50 Anos'
+         WHEN 6 THEN 'Entre 51 a 60 Anos' WHEN 7 THEN 'Entre 61 a 70 Anos'
+         WHEN 8 THEN 'Entre 71 a 80 Anos' WHEN 9 THEN 'Mais de 80 Anos' END AS faixa,
+       a.qualificacao_do_socio, l.descricao AS role, a.partners
+FROM a LEFT JOIN {lookup('qualificacoes')} l ON trim(a.qualificacao_do_socio) = l.code"""
+
+MULTI_COMPANY_PARTNERS_SQL = f"""
+SELECT upper(regexp_replace(trim(nome_do_socio_ou_razao_social), '\\s+', ' ', 'g')) AS name,
+       cnpj_ou_cpf_do_socio AS masked_id, count(DISTINCT cnpj_basico) AS companies
+FROM {CUR_PARTNERS} WHERE {_TYPE} = 2 AND cnpj_ou_cpf_do_socio IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT cnpj_basico) >= 3"""
+
+MINOR_PARTNERS_WITHOUT_REPRESENTATIVE_SQL = f"""
+SELECT cnpj_basico, nome_do_socio_ou_razao_social, cnpj_ou_cpf_do_socio FROM {CUR_PARTNERS}
+WHERE {_BAND} = 1 AND NOT coalesce(representante_legal IS NOT NULL AND representante_legal <> '***000000**'
+      AND nome_do_representante IS NOT NULL AND trim(nome_do_representante) <> '', false)"""
+
+FOREIGN_PARTNERS_BY_COUNTRY_SQL = f"""
+SELECT p.pais, l.descricao AS pais_nome, count(*) AS partners, count(DISTINCT cnpj_basico) AS companies
+FROM {CUR_PARTNERS} p LEFT JOIN {lookup('paises')} l ON trim(p.pais) = l.code
+WHERE {_TYPE} = 3 GROUP BY p.pais, l.descricao"""

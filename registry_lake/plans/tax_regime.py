@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from registry_lake import catalog as C
 from registry_lake.functions.parsing import parse_compact_date
 from registry_lake.plans.common import count_if, current_tax_regime
+from registry_lake.plans.sql_text import CUR_SIMPLES, as_date
 
 REPORT_END = dt.date(2024, 12, 31)
 
@@ -74,3 +75,25 @@ def simples_enrolment_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def mei_tenure_distribution(spark: SparkSession, root: str) -> DataFrame:
     return mei_tenure(_cur(spark, root))
+
+
+# --- reference SQL (DuckDB) stating what each job returns -------------------
+
+SIMPLES_ENROLMENT_TIMELINE_SQL = f"""
+WITH v AS (SELECT {as_date('data_de_opcao_pelo_simples')} AS e, {as_date('data_de_exclusao_do_simples')} AS x
+           FROM {CUR_SIMPLES} WHERE {as_date('data_de_opcao_pelo_simples')} IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(CAST(date_trunc('month', (SELECT min(e) FROM v)) AS TIMESTAMP),
+                  TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS m)
+SELECT strftime(m, '%Y-%m') AS month,
+       (SELECT count(*) FROM v WHERE date_trunc('month', e) = m) AS entries,
+       (SELECT count(*) FROM v WHERE date_trunc('month', x) = m) AS exits,
+       (SELECT count(*) FROM v WHERE e <= last_day(m) AND (x IS NULL OR x > last_day(m))) AS enrolled
+FROM months"""
+
+MEI_TENURE_DISTRIBUTION_SQL = f"""
+WITH v AS (SELECT {as_date('data_de_opcao_pelo_mei')} AS s, {as_date('data_de_exclusao_do_mei')} AS x
+           FROM {CUR_SIMPLES} WHERE {as_date('data_de_opcao_pelo_mei')} IS NOT NULL),
+d AS (SELECT x, coalesce(x, DATE '2024-12-31') - s AS days FROM v)
+SELECT CAST(CASE WHEN days >= 0 THEN floor(days / 365) END AS INTEGER) AS years, count(*) AS companies,
+       count(*) FILTER (WHERE x IS NULL) AS still_enrolled
+FROM d GROUP BY 1"""
