@@ -15,6 +15,7 @@ from registry_lake.functions.parsing import read_int
 from registry_lake.operators.current import latest_per_key, latest_per_key_and_release, with_release
 from registry_lake.plans.common import ESTABLISHMENT_KEY, count_if
 from registry_lake.plans.datasets import ESTABLISHMENTS
+from registry_lake.plans.sql_text import as_int
 from registry_lake.session import ensure_checkpoint_dir, workspace
 
 CLOSED = 8
@@ -159,3 +160,71 @@ def release_change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_changes(spark: SparkSession, root: str) -> DataFrame:
     return partner_list_changes(C.read_table(spark, root, C.PARTNERS))
+
+
+# --- reference SQL (DuckDB) stating what each job returns -------------------
+
+_REPS = f"""(SELECT * EXCLUDE (_rn), {as_int('situacao_cadastral')} AS status FROM (
+    SELECT *, split_part(source_file, '/', 1) AS release,
+           row_number() OVER (PARTITION BY cnpj_basico, cnpj_ordem, split_part(source_file, '/', 1)
+                              ORDER BY landed_at DESC, source_file) AS _rn
+    FROM estabelecimentos) WHERE _rn = 1)"""
+
+_SAME = " AND ".join(f"t.{f} IS NOT DISTINCT FROM s.{f}" for f in ESTABLISHMENTS.fields)
+
+UPSERT_RELEASE_SQL = f"""
+WITH r AS {_REPS},
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY release DESC) AS k
+                     FROM r WHERE release < '{NEWEST_RELEASE}') WHERE k = 1),
+s AS (SELECT * FROM r WHERE release = '{NEWEST_RELEASE}')
+SELECT coalesce(s.cnpj_basico, t.cnpj_basico) AS cnpj_basico, coalesce(s.cnpj_ordem, t.cnpj_ordem) AS cnpj_ordem,
+       CASE WHEN s.cnpj_basico IS NOT NULL THEN s.release ELSE t.release END AS release,
+       CASE WHEN s.cnpj_basico IS NOT NULL THEN s.situacao_cadastral ELSE t.situacao_cadastral END
+         AS situacao_cadastral,
+       CASE WHEN t.cnpj_basico IS NULL THEN 'inserted' WHEN s.cnpj_basico IS NULL THEN 'kept'
+            WHEN {_SAME} THEN 'unchanged' ELSE 'updated' END AS action
+FROM t FULL JOIN s ON t.cnpj_basico = s.cnpj_basico AND t.cnpj_ordem = s.cnpj_ordem"""
+
+ESTABLISHMENT_STATUS_HISTORY_SQL = f"""
+WITH r AS {_REPS},
+f AS (SELECT cnpj_basico, cnpj_ordem, release, status,
+             lag(status) OVER w AS prev, row_number() OVER w AS rn FROM r
+      WINDOW w AS (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY release)),
+s AS (SELECT cnpj_basico, cnpj_ordem, release AS valid_from, status FROM f
+      WHERE rn = 1 OR prev IS DISTINCT FROM status)
+SELECT cnpj_basico, cnpj_ordem, valid_from, CAST(status AS INTEGER) AS status,
+       lead(valid_from) OVER (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY valid_from) IS NULL AS is_current
+FROM s"""
+
+RELEASE_CHANGE_SUMMARY_SQL = f"""
+WITH r AS {_REPS},
+f AS (SELECT release, row_number() OVER w = 1 AS is_new,
+             coalesce(status = 8 AND coalesce(lag(status) OVER w, -1) <> 8, false) AS closure
+      FROM r WINDOW w AS (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY release))
+SELECT release, count(*) AS establishments, count(*) FILTER (WHERE is_new) AS new_establishments,
+       count(*) FILTER (WHERE NOT is_new) AS republished, count(*) FILTER (WHERE closure) AS closures
+FROM f GROUP BY 1"""
+
+PARTNER_CHANGES_SQL = """
+WITH m AS (SELECT DISTINCT cnpj_basico, split_part(source_file, '/', 1) AS release,
+                  identificador_de_socio AS i, nome_do_socio_ou_razao_social AS n, cnpj_ou_cpf_do_socio AS c
+           FROM socios),
+p AS (SELECT cnpj_basico, release, lag(release) OVER (PARTITION BY cnpj_basico ORDER BY release) AS prev
+      FROM (SELECT DISTINCT cnpj_basico, release FROM m)),
+a AS (SELECT p.cnpj_basico, p.release, count(*) AS added FROM p JOIN m x
+        ON x.cnpj_basico = p.cnpj_basico AND x.release = p.release
+      WHERE p.prev IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM m y WHERE y.cnpj_basico = x.cnpj_basico AND y.release = p.prev
+          AND y.i IS NOT DISTINCT FROM x.i AND y.n IS NOT DISTINCT FROM x.n AND y.c IS NOT DISTINCT FROM x.c)
+      GROUP BY 1, 2),
+d AS (SELECT p.cnpj_basico, p.release, count(*) AS removed FROM p JOIN m x
+        ON x.cnpj_basico = p.cnpj_basico AND x.release = p.prev
+      WHERE NOT EXISTS (
+        SELECT 1 FROM m y WHERE y.cnpj_basico = x.cnpj_basico AND y.release = p.release
+          AND y.i IS NOT DISTINCT FROM x.i AND y.n IS NOT DISTINCT FROM x.n AND y.c IS NOT DISTINCT FROM x.c)
+      GROUP BY 1, 2)
+SELECT p.cnpj_basico, p.release, p.prev AS previous_release, coalesce(a.added, 0) AS added,
+       coalesce(d.removed, 0) AS removed
+FROM p LEFT JOIN a USING (cnpj_basico, release) LEFT JOIN d USING (cnpj_basico, release)
+WHERE p.prev IS NOT NULL"""

@@ -10,6 +10,7 @@ from registry_lake import catalog as C
 from registry_lake.operators.graph import connected_components, reachable_roots
 from registry_lake.plans.common import current_establishments, current_partners, head_offices, is_code
 from registry_lake.plans.partners import LEGAL_ENTITY, PERSON, person_name
+from registry_lake.plans.sql_text import CUR_PARTNERS, as_int
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -92,3 +93,39 @@ def business_networks(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_partners_by_state(spark: SparkSession, root: str) -> DataFrame:
     est = current_establishments(C.read_table(spark, root, C.ESTABLISHMENTS))
     return distinct_persons_by_state(_partners(spark, root), est)
+
+
+# --- reference SQL (DuckDB) stating what each job returns -------------------
+_EDGES_SQL = f"""e AS (SELECT DISTINCT cnpj_basico AS a, substr(trim(cnpj_ou_cpf_do_socio), 1, 8) AS b
+      FROM {CUR_PARTNERS}
+      WHERE {as_int('identificador_de_socio')} = 1 AND regexp_full_match(trim(cnpj_ou_cpf_do_socio), '[0-9]{{14}}'))"""
+
+OWNERSHIP_GROUPS_SQL = f"""
+WITH RECURSIVE {_EDGES_SQL},
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+r(node, reach) AS (SELECT a, a FROM u UNION SELECT r.node, u.b FROM r JOIN u ON r.reach = u.a)
+SELECT node AS cnpj_basico, min(reach) AS group_id, count(DISTINCT reach) AS group_size FROM r GROUP BY node"""
+
+ULTIMATE_OWNERS_SQL = f"""
+WITH RECURSIVE {_EDGES_SQL},
+owned AS (SELECT DISTINCT a FROM e WHERE a <> b),
+walk(start, node, depth) AS (
+  SELECT a, b, 1 FROM e
+  UNION SELECT w.start, e.b, w.depth + 1 FROM walk w JOIN e ON w.node = e.a WHERE w.depth < 40)
+SELECT start AS cnpj_basico, node AS ultimate_owner, CAST(min(depth) AS INTEGER) AS depth FROM walk
+WHERE node NOT IN (SELECT a FROM owned) AND start <> node GROUP BY 1, 2"""
+
+BUSINESS_NETWORKS_SQL = f"""
+WITH RECURSIVE {_EDGES_SQL},
+l AS (SELECT 'C:' || a AS a, 'C:' || b AS b FROM e
+      UNION SELECT DISTINCT 'C:' || cnpj_basico,
+             'P:' || upper(regexp_replace(trim(nome_do_socio_ou_razao_social), '\\s+', ' ', 'g')) || '|' || cnpj_ou_cpf_do_socio
+      FROM {CUR_PARTNERS} WHERE {as_int('identificador_de_socio')} = 2 AND cnpj_ou_cpf_do_socio IS NOT NULL),
+u AS (SELECT a, b FROM l UNION SELECT b, a FROM l),
+r(node, reach) AS (SELECT a, a FROM u UNION SELECT r.node, u.b FROM r JOIN u ON r.reach = u.a),
+c AS (SELECT node, min(reach) AS comp FROM r GROUP BY node),
+s AS (SELECT comp, count(*) FILTER (WHERE starts_with(node, 'C:')) AS companies,
+             count(*) FILTER (WHERE starts_with(node, 'P:')) AS persons,
+             min(node) FILTER (WHERE starts_with(node, 'C:')) AS network FROM c GROUP BY comp)
+SELECT substr(c.node, 3) AS cnpj_basico, substr(s.network, 3) AS network_id, s.companies, s.persons
+FROM c JOIN s USING (comp) WHERE starts_with(c.node, 'C:') AND s.companies >= 2"""
