@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from registry_lake.operators.rename import rename_positional, select_alias
 from registry_lake.plans.datasets import ALL, LARGE, DatasetSpec, spec as dataset_spec
-from registry_lake.sources.csv import prefix_glob, scan_csv_delimited, sink_raw_csv
+from registry_lake.sources.csv import check_widths, prefix_glob, scan_csv_delimited, sink_raw_csv
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,10 @@ def scan_raw(spark: SparkSession, lake: Lake, spec: DatasetSpec, compat: bool =
         if spec.keep_extra:
             return rename_positional(df, spec.fields)
         return select_alias(df, {f"_c{i}": n for i, n in enumerate(spec.fields)})
-    df = scan_csv_delimited(spark, path, spec.raw_schema(), strict=spec.strict)
+    if spec.strict:
+        # exactly the registry fields, with or without the two lineage fields
+        check_widths(spark, path, [len(spec.fields), len(spec.fields) + 2])
+    df = scan_csv_delimited(spark, path, spec.raw_schema())
     # Shards landed without inline lineage take it from the file itself.
     return df.select(
         *spec.fields,

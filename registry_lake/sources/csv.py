@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Timestamps in raw files carry their offset, so they read back as the same
@@ -46,6 +47,27 @@ WRITE_OPTIONS = {
 }
 
 
+def field_widths(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Distinct field counts of the non-empty records of raw CSV files.
+
+    Quoted sections are removed before counting separators, so a ``;``
+    inside quotes does not count. The text is not decoded as ISO-8859-1
+    here: only the ASCII ``;`` and ``"`` matter."""
+    text = spark.read.option("recursiveFileLookup", "true").text(
+        list(paths) if not isinstance(paths, str) else paths)
+    unquoted = F.regexp_replace("value", r'"([^"]|"")*"', "")
+    width = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ";", "")) + 1
+    return text.where(F.col("value") != "").select(width.alias("width")).distinct()
+
+
+def check_widths(spark: SparkSession, paths: str | Sequence[str], allowed: Sequence[int]) -> None:
+    """Fail unless every record has one of the ``allowed`` field counts."""
+    bad = field_widths(spark, paths).where(~F.col("width").isin(*allowed)).limit(5).collect()
+    if bad:
+        widths = sorted(r["width"] for r in bad)
+        raise ValueError(f"records with {widths} fields; expected {sorted(allowed)}")
+
+
 def prefix_glob(root: str, dataset: str) -> str:
     """Every file named ``<dataset>*`` under ``root`` and the files inside
     folders so named (the shards of one dataset)."""
@@ -64,8 +86,9 @@ def scan_csv_delimited(
     """Read raw CSV shards.
 
     With ``schema`` the fields are named and typed by position; short rows
-    are padded with NULL and long rows cut. ``strict`` fails the job on any
-    row whose width differs from the schema. Without a schema the columns
+    are padded with NULL and long rows cut. ``strict`` makes Spark fail the
+    job on any row whose width differs from the schema (see also
+    :func:`check_widths`). Without a schema the columns
     are ``_c0`` .. ``_cN``, strings unless ``infer_schema``.
     """
     reader = spark.read.options(**(COMPAT_READ_OPTIONS if compat else READ_OPTIONS))
