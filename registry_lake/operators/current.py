@@ -37,10 +37,18 @@ def _precedence() -> F.Column:
     )
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], add_release: bool = True) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], add_release: bool = True,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row of the key's latest release (then latest
     ``landed_at``, then smallest ``source_file``), all columns unchanged,
-    plus ``release``. Exact repeats and shard copies collapse into one row."""
+    plus ``release``. Exact repeats and shard copies collapse into one row.
+
+    ``columns`` limits the carried columns to those a job needs (keys and
+    lineage are always kept): the scan reads and the shuffle moves only
+    those, which matters on a wide table."""
+    if columns is not None:
+        keep = [*keys, *[c for c in columns if c not in keys and c not in LINEAGE], *LINEAGE]
+        df = df.select(*keep)
     cols = df.columns
     payload = [c for c in cols if c not in keys]
     agg = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), _precedence()).alias("_row"))

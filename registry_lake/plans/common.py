@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,20 @@ PARTNER_FIELDS = (
 )
 
 
-def current_establishments(est: DataFrame) -> DataFrame:
-    """One row per (cnpj_basico, cnpj_ordem): its latest published version."""
-    return latest_per_key(est, ESTABLISHMENT_KEY)
+def current_establishments(est: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (cnpj_basico, cnpj_ordem): its latest published version
+    (only ``columns`` besides keys and lineage, when given)."""
+    return latest_per_key(est, ESTABLISHMENT_KEY, columns=columns)
 
 
-def current_companies(emp: DataFrame) -> DataFrame:
+def current_companies(emp: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per cnpj_basico: its latest published version."""
-    return latest_per_key(emp, COMPANY_KEY)
+    return latest_per_key(emp, COMPANY_KEY, columns=columns)
 
 
-def current_tax_regime(simples: DataFrame) -> DataFrame:
+def current_tax_regime(simples: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One current simplified-tax row per company."""
-    return latest_per_key(simples, COMPANY_KEY)
+    return latest_per_key(simples, COMPANY_KEY, columns=columns)
 
 
 def current_partners(socios: DataFrame) -> DataFrame:

@@ -67,16 +67,21 @@ def current_companies(spark: SparkSession, root: str) -> DataFrame:
     return _current_companies(C.read_table(spark, root, C.COMPANIES))
 
 
+def _cur(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return _current_companies(C.read_table(spark, root, C.COMPANIES), columns)
+
+
 def capital_by_legal_form(spark: SparkSession, root: str) -> DataFrame:
-    return capital_by_form(current_companies(spark, root), C.read_table(spark, root, C.LEGAL_FORMS))
+    return capital_by_form(_cur(spark, root, "natureza_juridica", "capital_social_da_empresa"),
+                           C.read_table(spark, root, C.LEGAL_FORMS))
 
 
 def capital_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return outliers(current_companies(spark, root))
+    return outliers(_cur(spark, root, "porte_da_empresa", "capital_social_da_empresa"))
 
 
 def approx_capital_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return capital_quantiles(current_companies(spark, root))
+    return capital_quantiles(_cur(spark, root, "porte_da_empresa", "capital_social_da_empresa"))
 
 
 # --- reference SQL (DuckDB) stating what each job returns -------------------

@@ -254,73 +254,80 @@ def valid_states() -> list[str]:
 
 # --- query entry points: (spark, root) -------------------------------------
 
-def _cur(spark: SparkSession, root: str) -> DataFrame:
-    return _current_establishments(C.read_table(spark, root, C.ESTABLISHMENTS))
+def _cur(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return _current_establishments(C.read_table(spark, root, C.ESTABLISHMENTS), columns)
+
+
+SIT, IDENT, START, STATUS_DATE = ("situacao_cadastral", "identificador_matriz_filial",
+                                  "data_de_inicio_atividade", "data_situacao_cadastral")
+CNAE = "cnae_fiscal_principal"
 
 
 def current_establishments(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every establishment, with its release."""
-    return _cur(spark, root)
+    return _current_establishments(C.read_table(spark, root, C.ESTABLISHMENTS))
 
 
 def company_branch_summary(spark: SparkSession, root: str) -> DataFrame:
-    return branch_summary(_cur(spark, root))
+    return branch_summary(_cur(spark, root, SIT, IDENT, "uf", "municipio", START))
 
 
 def active_by_municipality(spark: SparkSession, root: str) -> DataFrame:
-    return municipality_density(_cur(spark, root), C.read_table(spark, root, C.MUNICIPALITIES))
+    return municipality_density(_cur(spark, root, "municipio", SIT), C.read_table(spark, root, C.MUNICIPALITIES))
 
 
 def openings_closures_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return openings_closures(_cur(spark, root))
+    return openings_closures(_cur(spark, root, "uf", START, SIT, STATUS_DATE))
 
 
 def top_activities_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return top_activities(_cur(spark, root), C.read_table(spark, root, C.ACTIVITIES))
+    return top_activities(_cur(spark, root, "uf", CNAE, SIT), C.read_table(spark, root, C.ACTIVITIES))
 
 
 def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
-    return secondary_activities(_cur(spark, root))
+    return secondary_activities(_cur(spark, root, CNAE, "cnae_fiscal_secundaria"))
 
 
 def shared_address_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return address_clusters(_cur(spark, root))
+    return address_clusters(_cur(spark, root, SIT, "cep", "numero", "tipo_de_logradouro", "logradouro"))
 
 
 def shared_contact_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return contact_clusters(_cur(spark, root))
+    return contact_clusters(_cur(spark, root, "ddd_1", "telefone_1", "correio_eletronico"))
 
 
 def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
-    return email_domains(_cur(spark, root))
+    return email_domains(_cur(spark, root, "correio_eletronico"))
 
 
 def special_situation_report(spark: SparkSession, root: str) -> DataFrame:
-    return special_situations(_cur(spark, root))
+    return special_situations(_cur(spark, root, "situacao_especial", "uf", "data_da_situacao_especial"))
 
 
 def status_reason_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return status_reasons(_cur(spark, root), C.read_table(spark, root, C.STATUS_REASONS))
+    return status_reasons(_cur(spark, root, SIT, "motivo_situacao_cadastral"),
+                          C.read_table(spark, root, C.STATUS_REASONS))
 
 
 def foreign_establishments(spark: SparkSession, root: str) -> DataFrame:
-    return abroad(_cur(spark, root), C.read_table(spark, root, C.COUNTRIES))
+    return abroad(_cur(spark, root, "uf", "nome_da_cidade_no_exterior", "pais", SIT),
+                  C.read_table(spark, root, C.COUNTRIES))
 
 
 def cep_prefix_density(spark: SparkSession, root: str) -> DataFrame:
-    return cep_prefixes(_cur(spark, root))
+    return cep_prefixes(_cur(spark, root, "cep", "uf", SIT))
 
 
 def cohort_survival(spark: SparkSession, root: str) -> DataFrame:
-    return survival(_cur(spark, root))
+    return survival(_cur(spark, root, START, SIT, STATUS_DATE))
 
 
 def head_office_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return head_office_counts(_cur(spark, root))
+    return head_office_counts(_cur(spark, root, IDENT))
 
 
 def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
-    return frequent_activities(_cur(spark, root))
+    return frequent_activities(_cur(spark, root, CNAE))
 
 
 # --- reference SQL (DuckDB) stating what each job returns -------------------

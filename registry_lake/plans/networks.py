@@ -91,7 +91,8 @@ def business_networks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_partners_by_state(spark: SparkSession, root: str) -> DataFrame:
-    est = current_establishments(C.read_table(spark, root, C.ESTABLISHMENTS))
+    est = current_establishments(C.read_table(spark, root, C.ESTABLISHMENTS),
+                                 ("identificador_matriz_filial", "uf", "cnae_fiscal_principal"))
     return distinct_persons_by_state(_partners(spark, root), est)
 
 

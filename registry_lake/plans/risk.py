@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,35 @@ def _shift(release: str, months: int) -> str:
     return f"{idx // 12:04d}-{idx % 12 + 1:02d}"
 
 
+def _model() -> Pipeline:
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ])
+
+
+def training_rows(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: DataFrame,
+                  reference: str) -> DataFrame:
+    """Establishments active at ``reference`` with their features and label."""
+    return (
+        _snapshot(est, emp, simples, socios, reference).where(F.col("status") == ACTIVE)
+        .join(_closed_within_year(est, reference), ["cnpj_basico", "cnpj_ordem"], "left")
+        .fillna(0.0, subset=["label"])
+    )
+
+
+def holdout_auc(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: DataFrame,
+                seed: int = 1, latest_release: str | None = None) -> float:
+    """Area under the ROC curve on a random fifth of the training rows held
+    out from fitting."""
+    latest = latest_release or est.agg(F.max(release_of("source_file"))).first()[0]
+    rows = training_rows(est, emp, simples, socios, _shift(latest, -12))
+    train, test = rows.randomSplit([0.8, 0.2], seed=seed)
+    scored = _model().fit(train).transform(test)
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+
+
 def train_and_score(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: DataFrame,
                     latest_release: str | None = None) -> DataFrame:
     """Train on the release a year before the latest one and score every
@@ -109,16 +139,7 @@ def train_and_score(est: DataFrame, emp: DataFrame, simples: DataFrame, socios:
     year)."""
     latest = latest_release or est.agg(F.max(release_of("source_file"))).first()[0]
     reference = _shift(latest, -12)
-    train = (
-        _snapshot(est, emp, simples, socios, reference).where(F.col("status") == ACTIVE)
-        .join(_closed_within_year(est, reference), ["cnpj_basico", "cnpj_ordem"], "left")
-        .fillna(0.0, subset=["label"])
-    )
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ]).fit(train)
+    model = _model().fit(training_rows(est, emp, simples, socios, reference))
     current = _snapshot(est, emp, simples, socios, latest).where(F.col("status") == ACTIVE)
     scored = model.transform(current)
     return scored.select("cnpj_basico", "cnpj_ordem", "uf",

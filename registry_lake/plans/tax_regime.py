@@ -65,16 +65,16 @@ def mei_tenure(cur: DataFrame, end: dt.date = REPORT_END) -> DataFrame:
     )
 
 
-def _cur(spark: SparkSession, root: str) -> DataFrame:
-    return current_tax_regime(C.read_table(spark, root, C.TAX_REGIME))
+def _cur(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return current_tax_regime(C.read_table(spark, root, C.TAX_REGIME), columns)
 
 
 def simples_enrolment_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return enrolment_timeline(_cur(spark, root))
+    return enrolment_timeline(_cur(spark, root, "data_de_opcao_pelo_simples", "data_de_exclusao_do_simples"))
 
 
 def mei_tenure_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return mei_tenure(_cur(spark, root))
+    return mei_tenure(_cur(spark, root, "data_de_opcao_pelo_mei", "data_de_exclusao_do_mei"))
 
 
 # --- reference SQL (DuckDB) stating what each job returns -------------------
