@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -91,33 +91,32 @@ def scan_raw(spark: SparkSession, lake: Lake, spec: DatasetSpec, compat: bool =
     )
 
 
-def _count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Row count of a stored Parquet table, answered from file footers."""
+    return spark.read.parquet(path).count()
 
 
 def load_dataset(spark: SparkSession, lake: Lake, dataset: str | DatasetSpec,
                  compat: bool = False) -> LoadResult:
     """Load one dataset: write trusted, then refined, replacing both tables.
 
-    Row counts are observed during the writes (no extra pass) and must agree
-    across raw, trusted and refined.
+    Trusted holds every raw row (no filter between scan and write), so its
+    stored row count is the raw count; the refined count must agree. Both
+    counts come from Parquet footers, not from another pass over the data.
     """
     spec = dataset_spec(dataset) if isinstance(dataset, str) else dataset
     raw = scan_raw(spark, lake, spec, compat)
     trusted_df = spec.convert(raw, compat) if spec.convert_before_trusted else raw
-    trusted_df, raw_obs = _count_rows(trusted_df, f"{spec.name}_raw")
     trusted_path = lake.path("trusted", spec.name)
     trusted_df.write.mode("overwrite").parquet(trusted_path)
 
     stored = spark.read.parquet(trusted_path)
     refined_df = stored if spec.convert_before_trusted else spec.convert(stored, compat)
-    refined_df, refined_obs = _count_rows(refined_df, f"{spec.name}_refined")
     refined_path = lake.path("refined", spec.name)
     refined_df.write.mode("overwrite").parquet(refined_path)
 
-    raw_rows = raw_obs.get["rows"]
-    refined_rows = refined_obs.get["rows"]
+    raw_rows = stored_rows(spark, trusted_path)
+    refined_rows = stored_rows(spark, refined_path)
     if raw_rows != refined_rows:
         raise RuntimeError(f"{spec.name}: {raw_rows} raw rows but {refined_rows} refined rows")
     return LoadResult(spec.name, raw_rows, raw_rows, refined_rows, trusted_path, refined_path)
