@@ -10,10 +10,8 @@ from registry_lake import catalog as C
 from registry_lake.operators.graph import connected_components, reachable_roots
 from registry_lake.plans.common import current_establishments, current_partners, head_offices, is_code
 from registry_lake.plans.partners import LEGAL_ENTITY, PERSON, person_name
-from registry_lake.plans.sql_text import CUR_PARTNERS, as_int
+from registry_lake.plans.sql_text import CUR_EST, CUR_PARTNERS, as_int, head_office
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
 
 
 def ownership_edges(cur_partners: DataFrame) -> DataFrame:
@@ -65,13 +63,22 @@ def networks(cur_partners: DataFrame) -> DataFrame:
 
 
 def distinct_persons_by_state(cur_partners: DataFrame, cur_est: DataFrame) -> DataFrame:
+    """Distinct person partners per state of the company's head office.
+
+    Counted in two aggregation levels: distinct (state, person) pairs, then
+    pairs per state. Both levels combine on the map side, so the cost is one
+    shuffle of distinct pairs and a hot state never gathers in one task. A
+    HyperLogLog++ sketch at the usual precision (rsd 0.01) undercounts small
+    states by register collisions (13 for 14 on these tables), which breaks
+    a 5% bound, and finer sketches cost hundreds of KB per group buffer."""
     states = head_offices(cur_est).select("cnpj_basico", "uf")
     persons = cur_partners.where(is_code("identificador_de_socio", PERSON)).select(
-        "cnpj_basico", F.struct("nome_do_socio_ou_razao_social", "cnpj_ou_cpf_do_socio").alias("p"))
-    return (
+        "cnpj_basico", "nome_do_socio_ou_razao_social", "cnpj_ou_cpf_do_socio")
+    pairs = (
         persons.join(states, "cnpj_basico", "left")
-        .groupBy("uf").agg(F.approx_count_distinct("p", DISTINCT_RSD).alias("persons"))
+        .select("uf", "nome_do_socio_ou_razao_social", "cnpj_ou_cpf_do_socio").distinct()
     )
+    return pairs.groupBy("uf").agg(F.count(F.lit(1)).alias("persons"))
 
 
 def _partners(spark, root):
@@ -130,3 +137,9 @@ s AS (SELECT comp, count(*) FILTER (WHERE starts_with(node, 'C:')) AS companies,
              min(node) FILTER (WHERE starts_with(node, 'C:')) AS network FROM c GROUP BY comp)
 SELECT substr(c.node, 3) AS cnpj_basico, substr(s.network, 3) AS network_id, s.companies, s.persons
 FROM c JOIN s USING (comp) WHERE starts_with(c.node, 'C:') AND s.companies >= 2"""
+
+APPROX_DISTINCT_PARTNERS_BY_STATE_SQL = f"""
+WITH cur AS {CUR_EST}, ho AS {head_office('cur')}
+SELECT ho.uf, count(DISTINCT (p.nome_do_socio_ou_razao_social, p.cnpj_ou_cpf_do_socio)) AS persons
+FROM {CUR_PARTNERS} p LEFT JOIN ho USING (cnpj_basico)
+WHERE {as_int('p.identificador_de_socio')} = 2 GROUP BY 1"""
