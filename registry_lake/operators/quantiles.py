@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_lake.session import sized_broadcast
+from registry_lake.session import ensure_checkpoint_dir, sized_broadcast
 
 
 def lower_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float = 0.5,
@@ -26,11 +26,13 @@ def lower_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float =
     NULL group keys form one group.
     """
     groups = list(groups)
+    ensure_checkpoint_dir(df.sparkSession)
+    # (group, value, count) is read three times below; store it once
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    ).checkpoint()
     parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
     ordered = (
         counts.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], F.col(value))

@@ -10,6 +10,7 @@ from registry_lake.functions.parsing import read_int
 from registry_lake.operators.lookup import with_description
 from registry_lake.operators.quantiles import lower_quantile
 from registry_lake.plans.common import capital, current_companies as _current_companies
+from registry_lake.session import ensure_checkpoint_dir
 from registry_lake.plans.sql_text import CUR_EMP, as_int, as_money, lookup
 
 # Relative rank error of the approximate quantiles: 1 / accuracy of the count.
@@ -17,7 +18,9 @@ QUANTILE_ACCURACY = 10_000
 
 
 def capital_by_form(cur: DataFrame, naturezas: DataFrame) -> DataFrame:
-    rows = cur.select("natureza_juridica", capital().alias("capital"))
+    ensure_checkpoint_dir(cur.sparkSession)
+    # one row per company, read by the totals and by the median: store once
+    rows = cur.select("natureza_juridica", capital().alias("capital")).checkpoint()
     agg = rows.groupBy("natureza_juridica").agg(
         F.count(F.lit(1)).alias("companies"),
         F.count("capital").alias("with_capital"),
@@ -33,8 +36,9 @@ def capital_by_form(cur: DataFrame, naturezas: DataFrame) -> DataFrame:
 
 
 def outliers(cur: DataFrame, factor: int = 10) -> DataFrame:
+    ensure_checkpoint_dir(cur.sparkSession)
     rows = cur.select("cnpj_basico", read_int("porte_da_empresa").alias("size"),
-                      capital().alias("capital")).where(F.col("capital").isNotNull())
+                      capital().alias("capital")).where(F.col("capital").isNotNull()).checkpoint()
     med = lower_quantile(rows, ["size"], "capital", 0.5, "median").withColumnRenamed("size", "_ms")
     with_med = rows.join(med, rows["size"].eqNullSafe(med["_ms"])).select(
         "cnpj_basico", "size", "capital", "median",

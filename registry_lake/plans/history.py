@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registry_lake import catalog as C
+from registry_lake.functions.keys import release_of
 from registry_lake.functions.parsing import read_int
 from registry_lake.operators.current import latest_per_key, latest_per_key_and_release, with_release
 from registry_lake.plans.common import ESTABLISHMENT_KEY, count_if
@@ -61,10 +62,11 @@ def upsert(spark: SparkSession, est: DataFrame, release: str, table_path: str) -
     The merged rows are checkpointed (to the shared checkpoint folder)
     before the target path is overwritten, so the write never reads the
     files it replaces. Rerunning the same release changes nothing."""
-    reps = _by_release(est)
-    target = latest_per_key(reps.where(F.col("release") < release).drop("release"), KEY)
+    rel = release_of("source_file")
+    # the filters reach the scan, so each side aggregates only its releases
+    target = latest_per_key(est.where(rel < release), KEY)
     target.write.mode("overwrite").parquet(table_path)
-    return merge_into(spark, table_path, reps.where(F.col("release") == release))
+    return merge_into(spark, table_path, _by_release(est.where(rel == release)))
 
 
 def merge_into(spark: SparkSession, table_path: str, source: DataFrame) -> DataFrame:
@@ -109,11 +111,13 @@ def partner_list_changes(socios: DataFrame) -> DataFrame:
 
     A partner is (identificador, name, masked number) with NULL equal to
     NULL, encoded as one JSON text so set differences are plain anti joins."""
+    ensure_checkpoint_dir(socios.sparkSession)
+    # read four times below: store the distinct members once
     members = with_release(socios).select(
         "cnpj_basico", "release",
         F.to_json(F.struct("identificador_de_socio", "nome_do_socio_ou_razao_social",
                            "cnpj_ou_cpf_do_socio")).alias("member"),
-    ).distinct()
+    ).distinct().checkpoint()
     releases = members.select("cnpj_basico", "release").distinct()
     w = Window.partitionBy("cnpj_basico").orderBy("release")
     pairs = releases.withColumn("previous_release", F.lag("release").over(w)).where(
