@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Timestamps in raw files carry their offset, so they read back as the same
 # instant whatever the session time zone.
@@ -116,3 +116,30 @@ def sink_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows as raw-zone CSV (every field quoted, ``""`` for a quote,
     NULL as an empty field, no trimming)."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+
+
+def scan_infer_schema(spark: SparkSession, paths: str | Sequence[str], compat: bool = True) -> DataFrame:
+    """The original jobs' reading: types inferred from the data (an extra
+    pass), columns ``_c0`` .. ``_cN``; all-digit text becomes numbers."""
+    return scan_csv_delimited(spark, paths, infer_schema=True, compat=compat)
+
+
+def csv_object_lines(objects: DataFrame) -> DataFrame:
+    """Records of stored CSV objects (``path``, ``content``): ``path``,
+    ``line_no`` (1-based), ``line``; records end with CR LF or LF; a final
+    empty record after the last terminator is not a record."""
+    text = F.decode("content", "ISO-8859-1")
+    parts = F.split(text, "\r?\n")
+    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return objects.select("path", F.posexplode(trimmed).alias("pos", "line")).select(
+        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def parse_records(lines: DataFrame, fields, line_col: str = "line") -> DataFrame:
+    """Split raw records into named string fields: ``;`` outside quotes, a
+    doubled quote is one quote, empty fields are NULL, short records are
+    padded with NULL and extra fields dropped. Empty records are skipped."""
+    schema = StructType([StructField(f, StringType()) for f in fields])
+    parsed = lines.where(F.col(line_col) != "").withColumn(
+        "_r", F.from_csv(F.col(line_col), schema.simpleString(), RECORD_OPTIONS))
+    return parsed.select(*[c for c in lines.columns if c != line_col], *[F.col(f"_r.{f}") for f in fields])
