@@ -27,20 +27,30 @@ def compose_registry_key(base: Column | str, branch: Column | str, check: Column
     return F.concat(b, zero_pad(branch, 4), zero_pad(check, 2))
 
 
-def _mod11_digit(digits: Column, weights: tuple[int, ...]) -> Column:
-    """Modulo-11 check digit of an int array under ``weights``."""
-    products = F.zip_with(digits, F.array(*[F.lit(w) for w in weights]), lambda d, w: d * w)
-    rest = F.aggregate(products, F.lit(0), lambda acc, x: acc + x) % 11
+def _weighted_sum(text: Column, weights: tuple[int, ...]) -> Column:
+    total = None
+    for i, w in enumerate(weights):
+        term = (F.ascii(F.substring(text, i + 1, 1)) - F.lit(48)) * F.lit(w)
+        total = term if total is None else total + term
+    return total
+
+
+def _digit(total: Column) -> Column:
+    rest = total % 11
     return F.when(rest < 2, F.lit(0)).otherwise(F.lit(11) - rest)
 
 
 def check_digits(base: Column | str, branch: Column | str) -> Column:
     """The two check digits of ``base || branch`` (8 + 4 ASCII digits) as a
-    2-character string; NULL unless both parts are exactly that shape."""
+    2-character string; NULL unless both parts are exactly that shape.
+
+    The second digit weighs the first by 2 (the last weight), so it is
+    computed as the twelve-digit sum under the second weights plus twice the
+    first digit: plain arithmetic that stays inside generated code."""
     b, o = _c(base), _c(branch)
-    twelve = F.transform(F.split(F.concat(b, o), ""), lambda x: x.cast("int"))
-    first = _mod11_digit(twelve, FIRST_DIGIT_WEIGHTS)
-    second = _mod11_digit(F.concat(twelve, F.array(first)), SECOND_DIGIT_WEIGHTS)
+    twelve = F.concat(b, o)
+    first = _digit(_weighted_sum(twelve, FIRST_DIGIT_WEIGHTS))
+    second = _digit(_weighted_sum(twelve, SECOND_DIGIT_WEIGHTS[:12]) + first * F.lit(SECOND_DIGIT_WEIGHTS[12]))
     ok = b.rlike(r"^[0-9]{8}$") & o.rlike(r"^[0-9]{4}$")
     return F.when(ok, F.concat(first.cast("string"), second.cast("string")))
 

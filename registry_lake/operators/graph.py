@@ -9,12 +9,15 @@ checkpoint folder, so a lost executor recomputes one round, not the loop.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 10_000
+log = logging.getLogger(__name__)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         labels.join(adj.withColumnRenamed("a", "node"), "node", "left")
         .groupBy("node").agg(F.least(F.min("label"), F.coalesce(F.min("b"), F.min("label"))).alias("label"))
     ).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    for rounds in range(1, MAX_ROUNDS + 1):
         # propagate: each node takes the smallest label among its neighbours
         spread = adj.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), "label")
@@ -52,6 +55,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         labels = hop
         if changed == 0:
             break
+    log.info("connected components converged after %d rounds", rounds)
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -69,11 +73,12 @@ def reachable_roots(edges: DataFrame) -> DataFrame:
         .withColumn("depth", F.lit(1))
     visited = frontier.checkpoint()
     frontier = visited
-    for _ in range(MAX_ROUNDS):
+    for depth in range(1, MAX_ROUNDS + 1):
         step = frontier.join(e.withColumnRenamed("src", "node"), "node").select(
             "start", F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth")).distinct()
         new = step.join(visited.select("start", "node"), ["start", "node"], "left_anti").checkpoint()
         if new.limit(1).count() == 0:
+            log.info("reachability finished at depth %d", depth)
             break
         visited = visited.unionByName(new).checkpoint()
         frontier = new
