@@ -23,6 +23,7 @@ from registry_lake.functions.parsing import (
 )
 from registry_lake.operators.lookup import with_description
 from registry_lake.plans.sql_text import CUR_EST, as_date, as_int, lookup, status_label
+from registry_lake.session import ensure_checkpoint_dir
 from registry_lake.plans.common import (
     count_if,
     current_establishments as _current_establishments,
@@ -236,16 +237,15 @@ def head_office_counts(cur: DataFrame) -> DataFrame:
 def frequent_activities(cur: DataFrame, share: float = 0.01) -> DataFrame:
     """Codes covering at least ``share`` of current establishments.
 
-    Counting per code is one aggregation pass; the number of codes is small,
-    so the threshold is applied with a window over the aggregated rows."""
+    One aggregation pass counts establishments per code; the counts (one
+    row per distinct code) are stored once, their total is read as a single
+    number, and the threshold is a plain filter."""
+    ensure_checkpoint_dir(cur.sparkSession)
     counts = cur.groupBy(F.col("cnae_fiscal_principal").alias("cnae")).agg(
-        F.count(F.lit(1)).alias("establishments"))
-    total = F.sum("establishments").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("cnae").isNotNull() & (F.col("establishments") >= F.col("_n") * F.lit(share)))
-        .select("cnae", "establishments")
-    )
+        F.count(F.lit(1)).alias("establishments")).checkpoint()
+    total = counts.agg(F.sum("establishments")).first()[0] or 0
+    return counts.where(F.col("cnae").isNotNull() & (F.col("establishments") >= F.lit(total * share))).select(
+        "cnae", "establishments")
 
 
 def valid_states() -> list[str]:
