@@ -106,6 +106,22 @@ def release_summary(est: DataFrame) -> DataFrame:
     )
 
 
+def status_transition_counts(est: DataFrame) -> DataFrame:
+    """How establishments move between registration statuses from one of
+    their releases to the next: one row per (from_status, to_status) with
+    the number of such moves (statuses read as integers, NULL when
+    unreadable; a key's first release is not a move)."""
+    reps = _by_release(est).select(*KEY, "release", read_int("situacao_cadastral").alias("status"))
+    w = Window.partitionBy(*KEY).orderBy("release")
+    moves = reps.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
+                        (F.row_number().over(w) > 1).alias("_moved"))
+    return (
+        moves.where("_moved").groupBy("from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("establishments"))
+        .select(F.col("from_status").cast("int"), F.col("to_status").cast("int"), "establishments")
+    )
+
+
 def partner_list_changes(socios: DataFrame) -> DataFrame:
     """Partners added and removed per company between consecutive releases.
 
@@ -166,6 +182,10 @@ def partner_changes(spark: SparkSession, root: str) -> DataFrame:
     return partner_list_changes(C.read_table(spark, root, C.PARTNERS))
 
 
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return status_transition_counts(C.read_table(spark, root, C.ESTABLISHMENTS))
+
+
 # --- reference SQL (DuckDB) stating what each job returns -------------------
 
 _REPS = f"""(SELECT * EXCLUDE (_rn), {as_int('situacao_cadastral')} AS status FROM (
@@ -232,3 +252,11 @@ SELECT p.cnpj_basico, p.release, p.prev AS previous_release, coalesce(a.added, 0
        coalesce(d.removed, 0) AS removed
 FROM p LEFT JOIN a USING (cnpj_basico, release) LEFT JOIN d USING (cnpj_basico, release)
 WHERE p.prev IS NOT NULL"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH r AS {_REPS},
+m AS (SELECT lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS rn FROM r
+      WINDOW w AS (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY release))
+SELECT CAST(from_status AS INTEGER) AS from_status, CAST(to_status AS INTEGER) AS to_status,
+       count(*) AS establishments
+FROM m WHERE rn > 1 GROUP BY 1, 2"""

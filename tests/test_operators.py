@@ -6,7 +6,6 @@ import random
 from collections import defaultdict, deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from registry_lake.operators.current import latest_per_key
 from registry_lake.operators.graph import connected_components, reachable_roots
