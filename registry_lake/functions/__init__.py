@@ -12,10 +12,10 @@ from registry_lake.functions.codes import (
     decode_int_code,
 )
 from registry_lake.functions.keys import (
-    check_digits,
     compose_registry_key,
     release_of,
     release_rank,
+    with_check_digits,
     zero_pad,
 )
 from registry_lake.functions.parsing import (
@@ -41,7 +41,6 @@ __all__ = [
     "STATES",
     "YES_NO",
     "blank_to_null",
-    "check_digits",
     "compose_registry_key",
     "decode_flag",
     "decode_int_code",
@@ -57,5 +56,6 @@ __all__ = [
     "strip_accents",
     "utc_date",
     "valid_compact_date",
+    "with_check_digits",
     "zero_pad",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Weights of the two modulo-11 check digits of a 14-digit registry number.
@@ -27,32 +27,34 @@ def compose_registry_key(base: Column | str, branch: Column | str, check: Column
     return F.concat(b, zero_pad(branch, 4), zero_pad(check, 2))
 
 
-def _weighted_sum(text: Column, weights: tuple[int, ...]) -> Column:
-    total = None
-    for i, w in enumerate(weights):
-        term = (F.ascii(F.substring(text, i + 1, 1)) - F.lit(48)) * F.lit(w)
-        total = term if total is None else total + term
-    return total
-
-
 def _digit(total: Column) -> Column:
     rest = total % 11
     return F.when(rest < 2, F.lit(0)).otherwise(F.lit(11) - rest)
 
 
-def check_digits(base: Column | str, branch: Column | str) -> Column:
-    """The two check digits of ``base || branch`` (8 + 4 ASCII digits) as a
-    2-character string; NULL unless both parts are exactly that shape.
-
-    The second digit weighs the first by 2 (the last weight), so it is
-    computed as the twelve-digit sum under the second weights plus twice the
-    first digit: plain arithmetic that stays inside generated code."""
-    b, o = _c(base), _c(branch)
-    twelve = F.concat(b, o)
-    first = _digit(_weighted_sum(twelve, FIRST_DIGIT_WEIGHTS))
-    second = _digit(_weighted_sum(twelve, SECOND_DIGIT_WEIGHTS[:12]) + first * F.lit(SECOND_DIGIT_WEIGHTS[12]))
-    ok = b.rlike(r"^[0-9]{8}$") & o.rlike(r"^[0-9]{4}$")
-    return F.when(ok, F.concat(first.cast("string"), second.cast("string")))
+def with_check_digits(df: DataFrame, base: str = "cnpj_basico", branch: str = "cnpj_ordem",
+                      name: str = "expected_dv") -> DataFrame:
+    """Add ``name``: the two check digits of ``base || branch`` (8 + 4 ASCII
+    digits) as a 2-character string; NULL unless both parts have exactly
+    that shape.
+
+    The twelve digits are projected as columns first and the weighted sums
+    are taken over those columns; the second digit weighs the first by 2,
+    so it is the twelve-digit sum under the second weights plus twice the
+    first digit. Written as one nested expression instead, the first digit
+    is repeated inside the second and the generated code grows past what
+    the JVM compiles, running many times slower."""
+    twelve = F.concat(F.col(base), F.col(branch))
+    digits = [f"_cd{i}" for i in range(12)]
+    with_digits = df.select(
+        "*", *[(F.ascii(F.substring(twelve, i + 1, 1)) - F.lit(48)).alias(d) for i, d in enumerate(digits)])
+    first_sum = sum((F.col(d) * w for d, w in zip(digits, FIRST_DIGIT_WEIGHTS)), F.lit(0))
+    with_first = with_digits.withColumn("_cd_first", _digit(first_sum))
+    second_sum = sum((F.col(d) * w for d, w in zip(digits, SECOND_DIGIT_WEIGHTS[:12])), F.lit(0)) \
+        + F.col("_cd_first") * F.lit(SECOND_DIGIT_WEIGHTS[12])
+    ok = F.col(base).rlike(r"^[0-9]{8}$") & F.col(branch).rlike(r"^[0-9]{4}$")
+    expected = F.when(ok, F.concat(F.col("_cd_first").cast("string"), _digit(second_sum).cast("string")))
+    return with_first.withColumn(name, expected).drop(*digits, "_cd_first")
 
 
 def release_of(source_file: Column | str = "source_file") -> Column:

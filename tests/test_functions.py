@@ -15,7 +15,6 @@ from registry_lake.functions import (
     PARTNER_TYPE,
     REGISTRATION_STATUS,
     YES_NO,
-    check_digits,
     compose_registry_key,
     decode_flag,
     decode_int_code,
@@ -27,6 +26,7 @@ from registry_lake.functions import (
     read_int,
     release_of,
     utc_date,
+    with_check_digits,
     zero_pad,
 )
 
@@ -116,7 +116,7 @@ def test_registry_key(spark):
 ])
 def test_check_digits(spark, base, branch, expected):
     df = spark.createDataFrame([(base, branch)], "b string, o string")
-    assert df.select(check_digits("b", "o")).first()[0] == expected
+    assert with_check_digits(df, "b", "o", "d").first()["d"] == expected
 
 
 def test_check_digits_match_brute_force(spark):
@@ -135,7 +135,7 @@ def test_check_digits_match_brute_force(spark):
             digits.append(digit)
         return f"{out[0]}{out[1]}"
 
-    df = spark.createDataFrame(rows, "b string, o string").select("b", "o", check_digits("b", "o").alias("d"))
+    df = with_check_digits(spark.createDataFrame(rows, "b string, o string"), "b", "o", "d")
     for r in df.collect():
         assert r["d"] == expected(r["b"], r["o"])
 
