@@ -67,8 +67,15 @@ def land_raw(df: DataFrame, lake: Lake, spec: DatasetSpec, shards: int | None =
     return path
 
 
-def scan_raw(spark: SparkSession, lake: Lake, spec: DatasetSpec, compat: bool = False) -> DataFrame:
-    """Named raw rows of every shard of a dataset."""
+def scan_raw(spark: SparkSession, lake: Lake, spec: DatasetSpec, compat: bool = False,
+             lineage_from_files: bool = False) -> DataFrame:
+    """Named raw rows of every shard of a dataset.
+
+    Shards landed by this library carry ``source_file`` and ``landed_at``
+    inline. ``lineage_from_files`` fills them, for shards stored without
+    them, from the file name and modification time; it is off by default
+    because reading file metadata per row costs about a third of the parse.
+    """
     path = prefix_glob(lake.raw, spec.name)
     if compat:
         df = scan_csv_delimited(spark, path, infer_schema=True, compat=True)
@@ -83,7 +90,8 @@ def scan_raw(spark: SparkSession, lake: Lake, spec: DatasetSpec, compat: bool =
         # exactly the registry fields, with or without the two lineage fields
         check_widths(spark, path, [len(spec.fields), len(spec.fields) + 2])
     df = scan_csv_delimited(spark, path, spec.raw_schema())
-    # Shards landed without inline lineage take it from the file itself.
+    if not lineage_from_files:
+        return df
     return df.select(
         *spec.fields,
         F.coalesce("source_file", F.col("_metadata.file_name")).alias("source_file"),
@@ -97,7 +105,7 @@ def stored_rows(spark: SparkSession, path: str) -> int:
 
 
 def load_dataset(spark: SparkSession, lake: Lake, dataset: str | DatasetSpec,
-                 compat: bool = False) -> LoadResult:
+                 compat: bool = False, lineage_from_files: bool = False) -> LoadResult:
     """Load one dataset: write trusted, then refined, replacing both tables.
 
     Trusted holds every raw row (no filter between scan and write), so its
@@ -105,7 +113,7 @@ def load_dataset(spark: SparkSession, lake: Lake, dataset: str | DatasetSpec,
     counts come from Parquet footers, not from another pass over the data.
     """
     spec = dataset_spec(dataset) if isinstance(dataset, str) else dataset
-    raw = scan_raw(spark, lake, spec, compat)
+    raw = scan_raw(spark, lake, spec, compat, lineage_from_files)
     trusted_df = spec.convert(raw, compat) if spec.convert_before_trusted else raw
     trusted_path = lake.path("trusted", spec.name)
     trusted_df.write.mode("overwrite").parquet(trusted_path)
