@@ -67,7 +67,7 @@ def parse_decimal_comma(col: Column | str, data_type: str = "decimal(18,2)") ->
     NULL. Casting to a decimal rounds half up (``1,005`` -> 1.01)."""
     s = F.translate(_c(col).cast("string"), ",", ".")
     if data_type == "double":
-        # the original jobs' reading: a plain cast to double
+        # the legacy reading: a plain cast to double
         return s.try_cast("double")
     return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast(data_type))
 

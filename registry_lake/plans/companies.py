@@ -88,7 +88,7 @@ def approx_capital_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return capital_quantiles(_cur(spark, root, "porte_da_empresa", "capital_social_da_empresa"))
 
 
-# --- reference SQL (DuckDB) stating what each job returns -------------------
+# --- SQL (DuckDB) stating what each job returns ---------------------------
 
 def _lower_median_sql(rows: str, group: str, value: str, name: str) -> str:
     return f"""(SELECT {group}, min({value}) AS {name} FROM (

@@ -330,7 +330,7 @@ def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
     return frequent_activities(_cur(spark, root, CNAE))
 
 
-# --- reference SQL (DuckDB) stating what each job returns -------------------
+# --- SQL (DuckDB) stating what each job returns ---------------------------
 
 _SIT = as_int("situacao_cadastral")
 _IDENT = as_int("identificador_matriz_filial")

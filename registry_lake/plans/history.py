@@ -186,7 +186,7 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return status_transition_counts(C.read_table(spark, root, C.ESTABLISHMENTS))
 
 
-# --- reference SQL (DuckDB) stating what each job returns -------------------
+# --- SQL (DuckDB) stating what each job returns ---------------------------
 
 _REPS = f"""(SELECT * EXCLUDE (_rn), {as_int('situacao_cadastral')} AS status FROM (
     SELECT *, split_part(source_file, '/', 1) AS release,

@@ -164,7 +164,7 @@ def full_load(spark: SparkSession, lake: Lake, datasets=None, compat: bool = Fal
 
 
 def load_inferred_types(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Load the four large datasets the way the original jobs did: types
+    """Load the four large datasets with the legacy reading: types
     inferred from the data (all-digit codes become numbers and lose their
     leading zeros), the registry key built from the unpadded base, the
     lenient legacy date reading and money as double.

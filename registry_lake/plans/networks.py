@@ -103,7 +103,7 @@ def approx_distinct_partners_by_state(spark: SparkSession, root: str) -> DataFra
     return distinct_persons_by_state(_partners(spark, root), est)
 
 
-# --- reference SQL (DuckDB) stating what each job returns -------------------
+# --- SQL (DuckDB) stating what each job returns ---------------------------
 _EDGES_SQL = f"""e AS (SELECT DISTINCT cnpj_basico AS a, substr(trim(cnpj_ou_cpf_do_socio), 1, 8) AS b
       FROM {CUR_PARTNERS}
       WHERE {as_int('identificador_de_socio')} = 1 AND regexp_full_match(trim(cnpj_ou_cpf_do_socio), '[0-9]{{14}}'))"""

@@ -96,7 +96,7 @@ def foreign_partners_by_country(spark: SparkSession, root: str) -> DataFrame:
     return foreign_by_country(_cur(spark, root), C.read_table(spark, root, C.COUNTRIES))
 
 
-# --- reference SQL (DuckDB) stating what each job returns -------------------
+# --- SQL (DuckDB) stating what each job returns ---------------------------
 
 _TYPE = as_int("identificador_de_socio")
 _BAND = as_int("faixa_etaria")

@@ -1,9 +1,9 @@
 """Closure risk: a model of which active establishments close within a year.
 
 Training rows are the establishments active at a past release (the
-reference release, a year before the latest one); the label says whether
+training release, a year before the latest one); the label says whether
 a later release within twelve months shows them closed (status 8). Features
-are built only from what was published up to the reference release, so the
+are built only from what was published up to the training release, so the
 model never sees the outcome it predicts. Scoring applies the same features
 as of the latest release to every currently active establishment.
 
@@ -111,11 +111,11 @@ def _model() -> Pipeline:
 
 
 def training_rows(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: DataFrame,
-                  reference: str) -> DataFrame:
-    """Establishments active at ``reference`` with their features and label."""
+                  as_of: str) -> DataFrame:
+    """Establishments active at release ``as_of`` with their features and label."""
     return (
-        _snapshot(est, emp, simples, socios, reference).where(F.col("status") == ACTIVE)
-        .join(_closed_within_year(est, reference), ["cnpj_basico", "cnpj_ordem"], "left")
+        _snapshot(est, emp, simples, socios, as_of).where(F.col("status") == ACTIVE)
+        .join(_closed_within_year(est, as_of), ["cnpj_basico", "cnpj_ordem"], "left")
         .fillna(0.0, subset=["label"])
     )
 
@@ -138,8 +138,8 @@ def train_and_score(est: DataFrame, emp: DataFrame, simples: DataFrame, socios:
     ``cnpj_ordem``, ``uf``, ``risk`` (probability of closing within a
     year)."""
     latest = latest_release or est.agg(F.max(release_of("source_file"))).first()[0]
-    reference = _shift(latest, -12)
-    model = _model().fit(training_rows(est, emp, simples, socios, reference))
+    training = _shift(latest, -12)
+    model = _model().fit(training_rows(est, emp, simples, socios, training))
     current = _snapshot(est, emp, simples, socios, latest).where(F.col("status") == ACTIVE)
     scored = model.transform(current)
     return scored.select("cnpj_basico", "cnpj_ordem", "uf",

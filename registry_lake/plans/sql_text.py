@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that states what
+"""Shared fragments of the SQL statements (DuckDB dialect) that state what
 the analytics jobs return. The tests run each statement over the same
 tables, registered as views under their names, and compare results."""
 

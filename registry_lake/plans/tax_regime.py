@@ -77,7 +77,7 @@ def mei_tenure_distribution(spark: SparkSession, root: str) -> DataFrame:
     return mei_tenure(_cur(spark, root, "data_de_opcao_pelo_mei", "data_de_exclusao_do_mei"))
 
 
-# --- reference SQL (DuckDB) stating what each job returns -------------------
+# --- SQL (DuckDB) stating what each job returns ---------------------------
 
 SIMPLES_ENROLMENT_TIMELINE_SQL = f"""
 WITH v AS (SELECT {as_date('data_de_opcao_pelo_simples')} AS e, {as_date('data_de_exclusao_do_simples')} AS x

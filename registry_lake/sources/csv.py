@@ -31,7 +31,7 @@ READ_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
-# The original jobs' reader: Spark's backslash escape.
+# Legacy reader settings: Spark's backslash escape.
 COMPAT_READ_OPTIONS = {**READ_OPTIONS, "escape": "\\"}
 
 WRITE_OPTIONS = {
@@ -119,7 +119,7 @@ def sink_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def scan_infer_schema(spark: SparkSession, paths: str | Sequence[str], compat: bool = True) -> DataFrame:
-    """The original jobs' reading: types inferred from the data (an extra
+    """The legacy reading: types inferred from the data (an extra
     pass), columns ``_c0`` .. ``_cN``; all-digit text becomes numbers."""
     return scan_csv_delimited(spark, paths, infer_schema=True, compat=compat)
 

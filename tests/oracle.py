@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference statement."""
+"""Comparing a Spark result with a DuckDB statement of the same result."""
 
 from __future__ import annotations
 

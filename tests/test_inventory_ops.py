@@ -70,7 +70,7 @@ def test_links_and_keys(spark):
 
 
 def test_freshness_rules(spark):
-    # the published/stored pairs of the original ingestion's freshness test
+    # published and stored times around the 30-day rule for missing copies
     shards = spark.createDataFrame([
         ("a", "raw/A/a.CSV", dt.datetime(2024, 2, 10, 10, tzinfo=UTC)),
         ("b", "raw/A/b.CSV", dt.datetime(2024, 2, 10, 10, tzinfo=UTC)),
