@@ -56,9 +56,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], add_release: bool = True,
     return with_release(out) if add_release else out
 
 
-def latest_per_key_and_release(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_per_key_and_release(df: DataFrame, keys: Sequence[str],
+                               columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (key, release): the row with the latest ``landed_at``,
-    then the smallest ``source_file``, plus ``release``."""
+    then the smallest ``source_file``, plus ``release``; ``columns`` limits
+    the carried columns as in :func:`latest_per_key`."""
+    if columns is not None:
+        df = df.select(*keys, *[c for c in columns if c not in keys and c not in LINEAGE], *LINEAGE)
     return latest_per_key(with_release(df), [*keys, "release"], add_release=False)
 
 

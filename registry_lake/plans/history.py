@@ -23,8 +23,8 @@ CLOSED = 8
 KEY = list(ESTABLISHMENT_KEY)
 
 
-def _by_release(est: DataFrame) -> DataFrame:
-    return latest_per_key_and_release(est, KEY)
+def _by_release(est: DataFrame, columns=None) -> DataFrame:
+    return latest_per_key_and_release(est, KEY, columns)
 
 
 def merge_release(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def merge_into(spark: SparkSession, table_path: str, source: DataFrame) -> DataF
 
 
 def status_history(est: DataFrame) -> DataFrame:
-    reps = _by_release(est).select(*KEY, "release", read_int("situacao_cadastral").alias("status"))
+    reps = _by_release(est, ["situacao_cadastral"]).select(
+        *KEY, "release", read_int("situacao_cadastral").alias("status"))
     w = Window.partitionBy(*KEY).orderBy("release")
     prev = F.lag("status").over(w)
     first = F.row_number().over(w) == 1
@@ -90,7 +91,8 @@ def status_history(est: DataFrame) -> DataFrame:
 
 
 def release_summary(est: DataFrame) -> DataFrame:
-    reps = _by_release(est).select(*KEY, "release", read_int("situacao_cadastral").alias("status"))
+    reps = _by_release(est, ["situacao_cadastral"]).select(
+        *KEY, "release", read_int("situacao_cadastral").alias("status"))
     w = Window.partitionBy(*KEY).orderBy("release")
     flagged = reps.select(
         "release",
@@ -111,7 +113,8 @@ def status_transition_counts(est: DataFrame) -> DataFrame:
     their releases to the next: one row per (from_status, to_status) with
     the number of such moves (statuses read as integers, NULL when
     unreadable; a key's first release is not a move)."""
-    reps = _by_release(est).select(*KEY, "release", read_int("situacao_cadastral").alias("status"))
+    reps = _by_release(est, ["situacao_cadastral"]).select(
+        *KEY, "release", read_int("situacao_cadastral").alias("status"))
     w = Window.partitionBy(*KEY).orderBy("release")
     moves = reps.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
                         (F.row_number().over(w) > 1).alias("_moved"))
