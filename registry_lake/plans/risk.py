@@ -49,13 +49,15 @@ def _snapshot(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: DataFr
     """Features of every establishment as published up to release ``as_of``."""
     e = _upto(est, as_of)
     history = latest_per_key(e.withColumn("_r", release_of("source_file")), ["cnpj_basico", "cnpj_ordem", "_r"],
-                             add_release=False)
+                             add_release=False, columns=["situacao_cadastral"])
     changes = history.select("cnpj_basico", "cnpj_ordem", "_r", read_int("situacao_cadastral").alias("s"))
     per_key = changes.groupBy("cnpj_basico", "cnpj_ordem").agg(
         F.count(F.lit(1)).alias("releases"),
         F.countDistinct("s").alias("status_changes"),
     )
-    cur = latest_per_key(e, ["cnpj_basico", "cnpj_ordem"])
+    cur = latest_per_key(e, ["cnpj_basico", "cnpj_ordem"], columns=[
+        "uf", "situacao_cadastral", "data_de_inicio_atividade", "identificador_matriz_filial",
+        "situacao_especial", "cnae_fiscal_secundaria"])
     start = parse_compact_date("data_de_inicio_atividade")
     as_of_date = F.to_date(F.lit(as_of + "-01"))
     base = cur.select(
@@ -70,10 +72,12 @@ def _snapshot(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: DataFr
         F.count(F.lit(1)).alias("company_establishments"),
         (count_if(F.col("status") == ACTIVE) / F.count(F.lit(1))).alias("company_active_share"),
     )
-    firms = latest_per_key(_upto(emp, as_of), ["cnpj_basico"]).select(
+    firms = latest_per_key(_upto(emp, as_of), ["cnpj_basico"],
+                           columns=["capital_social_da_empresa", "porte_da_empresa"]).select(
         "cnpj_basico", F.log1p(F.greatest(capital(), F.lit(0)).cast("double")).alias("log_capital"),
         read_int("porte_da_empresa").cast("double").alias("company_size"))
-    regime = latest_per_key(_upto(simples, as_of), ["cnpj_basico"]).select(
+    regime = latest_per_key(_upto(simples, as_of), ["cnpj_basico"],
+                            columns=["opcao_pelo_simples", "opcao_pelo_mei"]).select(
         "cnpj_basico", (F.col("opcao_pelo_simples") == "S").cast("double").alias("simples"),
         (F.col("opcao_pelo_mei") == "S").cast("double").alias("mei"))
     partners = _upto(socios, as_of).groupBy("cnpj_basico").agg(
