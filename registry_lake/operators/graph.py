@@ -42,17 +42,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         .groupBy("node").agg(F.least(F.min("label"), F.coalesce(F.min("b"), F.min("label"))).alias("label"))
     ).checkpoint()
     for rounds in range(1, MAX_ROUNDS + 1):
-        # propagate: each node takes the smallest label among its neighbours
+        # propagate: each node takes the smallest label among its neighbours,
+        # keeping its previous label alongside for the convergence check
         spread = adj.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+            F.col("a").alias("node"), "label", F.lit(None).cast("string").alias("own"))
+        mine = labels.select("node", "label", F.col("label").alias("own"))
+        new = mine.unionByName(spread).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("own").alias("previous"))
         # pointer jumping: follow the label's own label
         hop = new.alias("n").join(new.alias("l"), F.col("n.label") == F.col("l.node"), "left").select(
             F.col("n.node").alias("node"),
-            F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label"))
-        hop = hop.checkpoint()
-        changed = hop.join(labels, "node").where(hop["label"] != labels["label"]).limit(1).count()
-        labels = hop
+            F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label"),
+            F.col("n.previous").alias("previous"),
+        ).checkpoint()
+        changed = hop.where(F.col("label") != F.col("previous")).limit(1).count()
+        labels = hop.select("node", "label")
         if changed == 0:
             break
     log.info("connected components converged after %d rounds", rounds)
