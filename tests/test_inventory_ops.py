@@ -88,3 +88,25 @@ def test_freshness_rules(spark):
     compat = {r["file_name"]: r["stale"] for r in
               freshness(shards, listing, missing_as_of=dt.datetime(2024, 3, 1, tzinfo=UTC)).collect()}
     assert compat == {"a": True, "b": False, "c": False, "d": True, "e": False}
+
+
+def test_legacy_backslash_escape(spark, tmp_path):
+    from registry_lake.sources.csv import scan_csv_delimited, scan_infer_schema
+
+    # a made-up shard whose quoted field ends with a backslash
+    path = tmp_path / "shard.csv"
+    path.write_bytes('"00000001";"END\\\\";"2062"\n"00000002";"A ""B"" C";"0042"\n'.encode("iso-8859-1"))
+    default = scan_csv_delimited(spark, str(path), None).collect()
+    assert [tuple(r) for r in default] == [("00000001", "END\\\\", "2062"), ("00000002", 'A "B" C', "0042")]
+    legacy = scan_infer_schema(spark, str(path)).collect()
+    assert legacy[0][0] == 1  # all-digit text inferred as a number, zeros lost
+    assert len(legacy) >= 1
+
+
+def test_archive_links_can_drop_absolute_links(spark):
+    from registry_lake.sources.html import archive_links
+
+    html = '<a href="Empresas1.zip">a</a><a href="https://mirror.example/Empresas2.zip">b</a>'
+    pages = spark.createDataFrame([(1, "https://pub.example/", html)], "page_id long, url string, html string")
+    assert archive_links(pages).count() == 2
+    assert [r["href"] for r in archive_links(pages, drop_absolute=True).collect()] == ["Empresas1.zip"]
