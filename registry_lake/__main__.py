@@ -3,6 +3,7 @@
     python -m registry_lake load --raw R --trusted T --refined F [--datasets Empresas,Cnaes]
     python -m registry_lake refresh --pages PAGES.parquet --lake ROOT [--page-url URL]
     python -m registry_lake run JOB --tables ROOT --out PATH
+    python -m registry_lake explain JOB --tables ROOT
     python -m registry_lake list
 
 The same file can be given to spark-submit (with the package on
@@ -33,6 +34,9 @@ def main(argv=None) -> int:
     p_run.add_argument("job")
     p_run.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     p_run.add_argument("--out", required=True)
+    p_exp = sub.add_parser("explain", help="print a job's physical plan without running it")
+    p_exp.add_argument("job")
+    p_exp.add_argument("--tables", required=True)
     sub.add_parser("list", help="list job names")
     args = parser.parse_args(argv)
 
@@ -60,7 +64,11 @@ def main(argv=None) -> int:
         return 0
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    result = JOBS[args.job](spark, args.tables)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
+    result.write.mode("overwrite").parquet(args.out)
     return 0
 
 

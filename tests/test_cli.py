@@ -31,3 +31,8 @@ def test_load_reports_success(spark, sf0001):
     assert main(["load", "--raw", lake.raw, "--trusted", lake.trusted, "--refined", lake.refined,
                  "--datasets", names]) == 0
     assert os.path.isdir(lake.path("refined", "Cnaes"))
+
+
+def test_explain_prints_the_plan(spark, sf0001, capsys):
+    assert main(["explain", "company_branch_summary", "--tables", sf0001]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
