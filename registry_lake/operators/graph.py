@@ -1,66 +1,69 @@
 """Graph operators over edge DataFrames, iterated on Spark.
 
-Connected components use min-label propagation with pointer jumping; each
-round is a join and an aggregation over edges, so a hub node (a holding
-company that owns companies everywhere) is pre-aggregated on the map side.
-Lineage is cut every round with a reliable checkpoint to the shared
-checkpoint folder, so a lost executor recomputes one round, not the loop.
+Each round is a few joins and aggregations over edges, so a hub node (a
+holding company that owns companies everywhere) is pre-aggregated on the map
+side. Rounds are stored in the shared checkpoint folder, so a lost executor
+recomputes one round, not the loop; superseded rounds are removed.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.session import ensure_checkpoint_dir
+from registry_lake.session import Scratch
 
-MAX_ROUNDS = 10_000
+MAX_ROUNDS = 200
 log = logging.getLogger(__name__)
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of the
-    connected component (string order). ``edges`` has ``src``, ``dst``;
-    ``nodes`` (column ``node``) adds isolated nodes."""
+    connected component. ``edges`` has ``src``, ``dst`` of any orderable type,
+    in either direction; ``nodes`` (column ``node``) adds isolated nodes.
+
+    Each round every node moves to the neighbour that comes first in a random
+    order drawn for the round, follows that neighbour's own move, and the edges
+    are rewritten between the nodes that remain. The remaining nodes at least
+    halve per round on average whatever the shape of the graph, so a chain
+    needs logarithmically many rounds; hubs are reduced on the map side."""
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    adj = _undirected(edges).checkpoint()
-    all_nodes = adj.select(F.col("a").alias("node"))
+    scratch = Scratch(spark, "components")
+    links = edges.where(F.col("src") != F.col("dst"))
+    adjacent = scratch.store(
+        links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+        .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct())
+    members = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().withColumn("label", F.col("node"))
-    # seed with the smallest neighbour
-    labels = (
-        labels.join(adj.withColumnRenamed("a", "node"), "node", "left")
-        .groupBy("node").agg(F.least(F.min("label"), F.coalesce(F.min("b"), F.min("label"))).alias("label"))
-    ).checkpoint()
-    for rounds in range(1, MAX_ROUNDS + 1):
-        # propagate: each node takes the smallest label among its neighbours,
-        # keeping its previous label alongside for the convergence check
-        spread = adj.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label", F.lit(None).cast("string").alias("own"))
-        mine = labels.select("node", "label", F.col("label").alias("own"))
-        new = mine.unionByName(spread).groupBy("node").agg(
-            F.min("label").alias("label"), F.min("own").alias("previous"))
-        # pointer jumping: follow the label's own label
-        hop = new.alias("n").join(new.alias("l"), F.col("n.label") == F.col("l.node"), "left").select(
-            F.col("n.node").alias("node"),
-            F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label"),
-            F.col("n.previous").alias("previous"),
-        ).checkpoint()
-        changed = hop.where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = hop.select("node", "label")
-        if changed == 0:
-            break
-    log.info("connected components converged after %d rounds", rounds)
-    return labels.select("node", F.col("label").alias("component"))
+        members = members.unionByName(nodes.select("node"))
+    labels = scratch.store(members.where(F.col("node").isNotNull()).distinct().withColumn("label", F.col("node")))
+    rounds = 0
+    while not adjacent.isEmpty():
+        rounds += 1
+        if rounds > MAX_ROUNDS:
+            raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
+        order = lambda c: F.struct(F.xxhash64(F.lit(rounds), c), c.alias("v"))
+        step = adjacent.groupBy("a").agg(F.min(order(F.col("b"))).alias("near")) \
+            .select("a", F.least(order(F.col("a")), F.col("near"))["v"].alias("m"))
+        step = scratch.store(step)
+        onward = step.select(F.col("a").alias("m"), F.col("m").alias("mm"))
+        moves = scratch.store(step.join(onward, "m").select("a", F.col("mm").alias("to")))
+        moved = labels.join(moves.withColumnRenamed("a", "label"), "label", "left") \
+            .select("node", F.coalesce("to", "label").alias("label"))
+        kept = (
+            adjacent.join(moves, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
+            .join(moves, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))
+            .where(F.col("a") != F.col("b")).distinct()
+        )
+        moved, kept = scratch.store(moved), scratch.store(kept)
+        scratch.drop(labels, adjacent, step, moves)
+        labels, adjacent = moved, kept
+    log.info("connected components settled after %d rounds", rounds)
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
 
 
 def reachable_roots(edges: DataFrame) -> DataFrame:
@@ -70,23 +73,20 @@ def reachable_roots(edges: DataFrame) -> DataFrame:
     edges. Breadth-first search over all start nodes at once; visited pairs
     are kept so cycles terminate."""
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select("src", "dst").distinct().checkpoint()
+    scratch = Scratch(spark, "reachable")
+    e = scratch.store(edges.select("src", "dst").distinct())
     has_owner = e.where(F.col("src") != F.col("dst")).select(F.col("src").alias("node")).distinct()
-    frontier = e.select(F.col("src").alias("start"), F.col("dst").alias("node")).distinct() \
-        .withColumn("depth", F.lit(1))
-    visited = frontier.checkpoint()
-    frontier = visited
-    for depth in range(1, MAX_ROUNDS + 1):
+    frontier = scratch.store(
+        e.select(F.col("src").alias("start"), F.col("dst").alias("node")).withColumn("depth", F.lit(1)))
+    parts = [frontier]
+    while not frontier.isEmpty():
         step = frontier.join(e.withColumnRenamed("src", "node"), "node").select(
             "start", F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth")).distinct()
-        new = step.join(visited.select("start", "node"), ["start", "node"], "left_anti").checkpoint()
-        if new.limit(1).count() == 0:
-            log.info("reachability finished at depth %d", depth)
-            break
-        visited = visited.unionByName(new).checkpoint()
-        frontier = new
-    roots = visited.join(has_owner, "node", "left_anti")
+        visited = reduce(DataFrame.unionByName, parts).select("start", "node")
+        frontier = scratch.store(step.join(visited, ["start", "node"], "left_anti"))
+        parts.append(frontier)
+    log.info("reachability finished at depth %d", len(parts) - 1)
+    roots = reduce(DataFrame.unionByName, parts).join(has_owner, "node", "left_anti")
     return (
         roots.where(F.col("start") != F.col("node"))
         .groupBy("start", "node").agg(F.min("depth").alias("depth"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,15 @@ MAX_BROADCAST_ROWS = 200_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). The
-    library never falls back to a machine-local folder: on a cluster that
-    folder would not be visible to the executors.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
+    a session that runs on this machine alone gets a temporary folder where
+    none is set: on a cluster the executors would not see it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all "
@@ -36,6 +39,33 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Intermediate tables of one job run, stored as Parquet in a folder of
+    their own under the shared checkpoint folder. A stored table cuts lineage
+    and survives lost executors; ``drop`` removes a table this object wrote."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = workspace(spark, name)
+        self._stored: dict[int, str] = {}
+        self._count = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        path = f"{self.root}/{self._count:04d}"
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self._stored[id(stored)] = path
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table in tables:
+            path = self._stored.pop(id(table), None)
+            if path is not None:
+                target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``SparkContext.checkpoint`` use the session's checkpoint folder."""
     root = checkpoint_root(spark)

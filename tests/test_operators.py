@@ -99,3 +99,22 @@ def test_latest_per_key_precedence(spark):
     df = spark.createDataFrame(rows, "k string, v string, source_file string, landed_at timestamp")
     got = {r["k"]: (r["v"], r["release"]) for r in latest_per_key(df, ["k"]).collect()}
     assert got == {"k1": ("new", "2024-02"), "k2": ("copy-a", "2024-02"), "k3": (None, "2024-02")}
+
+
+def test_components_of_long_shuffled_chains_settle_quickly(spark, monkeypatch):
+    monkeypatch.setattr("registry_lake.operators.graph.MAX_ROUNDS", 19)
+    ids = list(range(4096))
+    random.Random(7).shuffle(ids)
+    edges = [(a, b) for a, b in zip(ids, ids[1:]) if a != 17] + [(5000, 5000), (6001, 6000)]
+    cut = ids.index(17)
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    want = {i: min(ids[:cut + 1]) for i in ids[:cut + 1]} | {i: min(ids[cut + 1:]) for i in ids[cut + 1:]}
+    assert got == want | {5000: 5000, 6000: 6000, 6001: 6000}
+
+
+def test_unfinished_components_raise(spark, monkeypatch):
+    monkeypatch.setattr("registry_lake.operators.graph.MAX_ROUNDS", 1)
+    df = spark.createDataFrame([(i, i + 1) for i in range(500)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        connected_components(df)
