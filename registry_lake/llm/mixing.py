@@ -65,7 +65,7 @@ def targets(totals: pd.DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -
     return found
 
 
-def _boundaries(sized: DataFrame, rest: DataFrame) -> pd.DataFrame:
+def _boundaries(sized: DataFrame, rest: DataFrame) -> dict[str, tuple[int, int]]:
     """For each source the place in its permutation where ``rest`` words are
     reached, and how many words the documents at that place still give. Sums over
     ever finer intervals find it, so no task sorts a source."""
@@ -82,8 +82,8 @@ def _boundaries(sized: DataFrame, rest: DataFrame) -> pd.DataFrame:
             break
         inside = inside.drop("rest").join(cut.drop("docs"), "key").where(step == F.col("step")).drop("step")
     found = inside.drop("rest").join(cut, "key").where(F.shiftright("place", max(shift, 0)) == F.col("step"))
-    return found.groupBy("key").agg(
-        F.min("place").alias("end"), F.expr("first(rest) div first(docs)").alias("part")).toPandas()
+    ends = found.groupBy("key").agg(F.min("place").alias("end"), F.expr("first(rest) div first(docs)").alias("part"))
+    return {r["key"]: (r["end"], r["part"]) for r in ends.collect()}
 
 
 def quotas(sized: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -> pd.DataFrame:
@@ -98,10 +98,10 @@ def quotas(sized: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -> pd.
     totals["whole"] = wanted // totals["words"].clip(lower=1)
     totals["rest"] = wanted - totals["whole"] * totals["words"]
     rest = [(k, int(r)) for k, r in zip(totals["key"], totals["rest"]) if r > 0]
-    ends = _boundaries(sized, sized.sparkSession.createDataFrame(rest, "key string, rest long")) if rest else \
-        pd.DataFrame({"key": [], "end": [], "part": []})
-    totals = totals.merge(ends, on="key", how="left").fillna({"end": -1, "part": 0})
-    return totals[["key", "words", "target", "whole", "end", "part"]].astype({"end": "int64", "part": "int64"})
+    ends = _boundaries(sized, sized.sparkSession.createDataFrame(rest, "key string, rest long")) if rest else {}
+    for n, column in enumerate(("end", "part")):
+        totals[column] = np.array([ends.get(k, (-1, 0))[n] for k in totals["key"]], "int64")
+    return totals[["key", "words", "target", "whole", "end", "part"]]
 
 
 def _as_table(spark: SparkSession, quota: pd.DataFrame) -> DataFrame:
