@@ -5,14 +5,13 @@ word falls back to its character n-grams: the longest length of which the model
 knows any decides.
 """
 
-from __future__ import annotations
-
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.samples import bounded_sample, fold
@@ -111,25 +110,22 @@ def train(docs: DataFrame) -> Model | None:
     return Model(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 
-def predict_language(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) for the whole ``text`` of every
-    row; ``und`` and 0 for null texts, texts without a letter, and without a model."""
-    def run(batches):
+def predict_language(text: str | Column, model: Model | None) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (0 to 1) for the whole text; ``und`` and
+    0 for null texts, texts without a letter, and without a model."""
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         predictor = Predictor(model)
         for batch in batches:
-            texts = [t if isinstance(t, str) else None for t in batch["text"]]
-            for a, b in portions(texts):
-                found = predictor.predict(texts[a:b])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array,
-                                    "lang_pred": [x for x, _ in found], "score": [x for _, x in found]})
+            texts = [t if isinstance(t, str) else None for t in batch]
+            found = [x for a, b in portions(texts) for x in predictor.predict(texts[a:b])]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).mapInPandas(
-        run, "doc_id long, lang_pred string, score double")
+    return F.pandas_udf(run, "lang_pred string, score double")(text)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every stored document; fold 1 is held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     held_out = fold("doc_id", FOLDS) == 1
-    model = train(docs.where(~held_out))
-    return predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = predict_language("text", train(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")

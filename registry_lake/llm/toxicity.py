@@ -7,18 +7,16 @@ with toxic text. How much shorter the nearest windows become gives the score,
 through thresholds calibrated on labelled documents that trained neither.
 """
 
-from __future__ import annotations
-
 from collections import Counter
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.samples import bounded_sample, fold
-from registry_lake.llm.words import lower_ascii, portions, words_of
+from registry_lake.llm.words import lower_ascii, words_of
 
 #: Bounds of the sample of each class that trains the dictionaries.
 SAMPLE_ROWS = 6_000
@@ -130,17 +128,13 @@ def train(labelled: DataFrame) -> Model | None:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``doc_id`` and ``score`` for the whole text of every row; null and empty texts
-    are scored like a text without toxic windows. Without a model scores are 0."""
-    def run(batches):
-        for batch in batches:
-            texts = [t if isinstance(t, str) else None for t in batch["text"]]
-            for a, b in portions(texts):
-                scores = [model.score(t) if model else 0.0 for t in texts[a:b]]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array, "score": scores})
+def toxicity(text: str | Column, model: Model | None) -> Column:
+    """Score of the whole text, 0 to 1; null and empty texts are scored like a text
+    without toxic windows. Without a model scores are 0."""
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t if isinstance(t, str) else None) if model else 0.0 for t in texts], dtype=float)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, score double")
+    return F.pandas_udf(run, "double")(text)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -153,6 +147,5 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score of every stored document; fold 0 is held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     model = train(labelled_documents(docs, spark.read.parquet(f"{root}/labels.parquet")))
-    return score_toxicity(docs, model).select(
-        "doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"), toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LOWERED = str.maketrans(_UPPER, _UPPER.lower())
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWERED = str.maketrans(UPPER, UPPER.lower())
 
 
 def word_array(text: Column) -> Column:
