@@ -17,7 +17,9 @@ with numpy.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -37,9 +39,12 @@ END_OF_DOCUMENT = 2
 #: Ids in one file, after which a task begins another.
 FILE_IDS = 1 << 27
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
-#: How byte-level BPE cuts a text before it merges within the parts.
-PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+REMEMBERED = 1_500_000
+#: Texts of Latin letters, plain digits and common marks, and how byte-level BPE
+#: cuts them before it merges within the parts.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LATIN_TEXT = re.compile(f"[\t\n\r -~\u00a1\u00a7\u00ab\u00b0\u00b7\u00bb\u00bf\u2010-\u2027{LATIN}]*").fullmatch
+PARTS = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\\s0-9{LATIN}]+|\\s+(?!\\S)|\\s+").findall
 NULL_ID = np.iinfo(np.int64).min
 
 
@@ -48,30 +53,32 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 class Encoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers. Merges
-    never cross the parts of a text, so each distinct part is encoded once."""
+    """Ids of whole texts as little-endian unsigned 32-bit integers. Merges never
+    cross the parts of a text, so each distinct part of Latin texts is encoded
+    once; other texts are encoded as they are."""
 
     def __init__(self, path: str):
-        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.parts = regex.compile(PARTS).findall
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [self.parts(t) if t else [] for t in texts]
-        new = list({p for x in parts for p in x}.difference(self.known))
+        texts = [t or "" for t in texts]
+        parts = [PARTS(t) if LATIN_TEXT(t) else None for t in texts]
+        others = iter(self._ids([t for t, p in zip(texts, parts) if p is None]))
+        distinct = set().union(*filter(None, parts))
+        new = list(distinct.difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list({p for x in parts for p in x})
+            new = list(distinct)
         self.known.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.known.__getitem__, x)) for x in parts]
+        return [next(others) if x is None else b"".join(map(self.known.__getitem__, x)) for x in parts]
 
 
 @lru_cache(1)
