@@ -259,7 +259,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
         found = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"], dtype=object)
         return found.astype("Int64")
 
-    return files.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # a fixed number of tasks, as the few bytes of this table say nothing of the files
+    return files.repartition(max(1, files.count())).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
