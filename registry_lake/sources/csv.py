@@ -55,7 +55,7 @@ def field_widths(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     here: only the ASCII ``;`` and ``"`` matter."""
     text = spark.read.option("recursiveFileLookup", "true").text(
         list(paths) if not isinstance(paths, str) else paths)
-    unquoted = F.regexp_replace("value", r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace("value", r'"[^"]*+"', "")
     width = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ";", "")) + 1
     return text.where(F.col("value") != "").select(width.alias("width")).distinct()
 
@@ -105,11 +105,19 @@ RECORD_OPTIONS = {"sep": ";", "quote": '"', "escape": '"',
                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def scan_prefix_glob(spark: SparkSession, root: str, dataset: str,
-                     schema: StructType | None = None, **kwargs) -> DataFrame:
-    """All shards of ``dataset`` under ``root``; repeated rows are kept and a
-    missing dataset is an error."""
-    return scan_csv_delimited(spark, prefix_glob(root, dataset), schema, **kwargs)
+#: Whole records as one column: a separator that text does not hold, no quotes.
+LINE_OPTIONS = {"encoding": "ISO-8859-1", "sep": "\u0001", "quote": "", "escape": "", "emptyValue": "",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Records of raw-zone text as they stand, in column ``line``."""
+    return spark.read.options(**LINE_OPTIONS).schema("line string").csv(paths)
+
+
+def sink_lines(lines: DataFrame, path: str) -> None:
+    """Store the records in column ``line`` unchanged, replacing ``path``."""
+    lines.select("line").write.mode("overwrite").options(**LINE_OPTIONS).csv(path)
 
 
 def sink_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
