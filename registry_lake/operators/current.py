@@ -27,11 +27,16 @@ def with_release(df: DataFrame) -> DataFrame:
     return df.withColumn("release", release_of("source_file"))
 
 
+def _dated(release) -> F.Column:
+    """Rank of a release; a row without one comes before every dated row."""
+    return F.coalesce(release_rank(release), F.lit(-1))
+
+
 def _precedence() -> F.Column:
     """Sort key whose minimum is the row that stands for a key: latest
     release, then latest landing, then smallest source file."""
     return F.struct(
-        (-release_rank(release_of("source_file"))).alias("r"),
+        (-_dated(release_of("source_file"))).alias("r"),
         (-F.unix_micros("landed_at")).alias("t"),
         F.col("source_file").alias("f"),
     )
@@ -76,6 +81,6 @@ def current_release_rows(df: DataFrame, key: str = "cnpj_basico",
     """
     fields = list(registry_columns or [c for c in df.columns if c not in LINEAGE])
     rel = with_release(df)
-    latest = rel.groupBy(key).agg(F.max(release_rank("release")).alias("_latest"))
-    joined = rel.join(latest, key).where(release_rank("release") == F.col("_latest"))
+    latest = rel.groupBy(key).agg(F.max(_dated("release")).alias("_latest"))
+    joined = rel.join(latest, key).where(_dated("release") == F.col("_latest"))
     return joined.select(*fields, "release").distinct()

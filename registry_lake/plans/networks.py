@@ -41,7 +41,8 @@ def networks(cur_partners: DataFrame) -> DataFrame:
     the smallest company id of a component is its smallest ``C:`` node."""
     own = ownership_edges(cur_partners).select(
         F.concat(F.lit("C:"), "src").alias("src"), F.concat(F.lit("C:"), "dst").alias("dst"))
-    person = F.concat(F.lit("P:"), person_name(), F.lit("\u0000"), F.col("cnpj_ou_cpf_do_socio"))
+    # a missing name is a value of its own
+    person = F.concat(F.lit("P:"), F.coalesce(person_name(), F.lit("\u0001")), F.lit("\u0000"), F.col("cnpj_ou_cpf_do_socio"))
     links = cur_partners.where(
         is_code("identificador_de_socio", PERSON) & F.col("cnpj_ou_cpf_do_socio").isNotNull()
     ).select(F.concat(F.lit("C:"), "cnpj_basico").alias("src"), person.alias("dst")).distinct()
@@ -127,7 +128,7 @@ BUSINESS_NETWORKS_SQL = f"""
 WITH RECURSIVE {_EDGES_SQL},
 l AS (SELECT 'C:' || a AS a, 'C:' || b AS b FROM e
       UNION SELECT DISTINCT 'C:' || cnpj_basico,
-             'P:' || upper(regexp_replace(trim(nome_do_socio_ou_razao_social), '\\s+', ' ', 'g')) || '|' || cnpj_ou_cpf_do_socio
+             'P:' || coalesce(upper(regexp_replace(trim(nome_do_socio_ou_razao_social), '\\s+', ' ', 'g')), chr(1)) || '|' || cnpj_ou_cpf_do_socio
       FROM {CUR_PARTNERS} WHERE {as_int('identificador_de_socio')} = 2 AND cnpj_ou_cpf_do_socio IS NOT NULL),
 u AS (SELECT a, b FROM l UNION SELECT b, a FROM l),
 r(node, reach) AS (SELECT a, a FROM u UNION SELECT r.node, u.b FROM r JOIN u ON r.reach = u.a),

@@ -6,8 +6,9 @@ import random
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
-from registry_lake.operators.current import latest_per_key
+from registry_lake.operators.current import current_release_rows, latest_per_key
 from registry_lake.operators.graph import connected_components, reachable_roots
 from registry_lake.operators.quantiles import lower_quantile
 
@@ -118,3 +119,12 @@ def test_unfinished_components_raise(spark, monkeypatch):
     df = spark.createDataFrame([(i, i + 1) for i in range(500)], "src long, dst long")
     with pytest.raises(RuntimeError):
         connected_components(df)
+
+
+def test_rows_without_a_release_neither_win_nor_vanish(spark):
+    rows = [("a", "2024-03/E0.zip", "new"), ("a", "E0.csv", "undated"), ("b", "E1.csv", "only")]
+    df = spark.createDataFrame(rows, "cnpj_basico string, source_file string, v string") \
+        .withColumn("landed_at", F.lit("2024-04-01").cast("timestamp"))
+    want = {("a", "new"), ("b", "only")}
+    assert {(r.cnpj_basico, r.v) for r in latest_per_key(df, ["cnpj_basico"]).collect()} == want
+    assert {(r.cnpj_basico, r.v) for r in current_release_rows(df).collect()} == want
