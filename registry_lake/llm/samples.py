@@ -18,7 +18,11 @@ def bounded_sample(rows: DataFrame, most_rows: int, most_chars: int) -> pd.DataF
     most ``most_rows`` rows and ``most_chars`` characters; the same on each run.
     One row is taken even if its text alone is longer."""
     order = F.xxhash64(F.lit(7), "doc_id", "text")
-    sizes = rows.select(F.length("text").alias("size"), order.alias("at")).orderBy("at").limit(most_rows).toPandas()
+    # the share of hashes that holds about as many rows as are wanted
+    share = min(1.0, most_rows / max(1, rows.count()))
+    likely = order <= int(share * 2 ** 64) - 2 ** 63 - 1
+    sizes = rows.where(likely).select(F.length("text").alias("size"), order.alias("at")).toPandas() \
+        .sort_values("at", ignore_index=True)[:most_rows]
     if sizes.empty:
         return rows.limit(0).toPandas()
     fits = sizes["size"].fillna(0).cumsum() <= most_chars
