@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from registry_lake.llm.words import WORD, word_count
-from registry_lake.session import Scratch
+from registry_lake.session import Scratch, sized_broadcast
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3
@@ -80,8 +80,8 @@ def _boundaries(sized: DataFrame, rest: DataFrame) -> dict[str, tuple[int, int]]
                             .select("key", "step", (F.col("rest") - F.col("before")).alias("rest"), "docs"))
         if shift <= 0 or cut.where("docs > 1").isEmpty():
             break
-        inside = inside.drop("rest").join(cut.drop("docs"), "key").where(step == F.col("step")).drop("step")
-    found = inside.drop("rest").join(cut, "key").where(F.shiftright("place", max(shift, 0)) == F.col("step"))
+        inside = inside.drop("rest").join(sized_broadcast(cut.drop("docs")), "key").where(step == F.col("step")).drop("step")
+    found = inside.drop("rest").join(sized_broadcast(cut), "key").where(F.shiftright("place", max(shift, 0)) == F.col("step"))
     ends = found.groupBy("key").agg(F.min("place").alias("end"), F.expr("first(rest) div first(docs)").alias("part"))
     return {r["key"]: (r["end"], r["part"]) for r in ends.collect()}
 
@@ -98,15 +98,17 @@ def quotas(sized: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -> pd.
     totals["whole"] = wanted // totals["words"].clip(lower=1)
     totals["rest"] = wanted - totals["whole"] * totals["words"]
     rest = [(k, int(r)) for k, r in zip(totals["key"], totals["rest"]) if r > 0]
-    ends = _boundaries(sized, sized.sparkSession.createDataFrame(rest, "key string, rest long")) if rest else {}
+    ends = _boundaries(sized, sized_broadcast(sized.sparkSession.createDataFrame(rest, "key string, rest long"))) if rest else {}
     for n, column in enumerate(("end", "part")):
         totals[column] = np.array([ends.get(k, (-1, 0))[n] for k in totals["key"]], "int64")
     return totals[["key", "words", "target", "whole", "end", "part"]]
 
 
 def _as_table(spark: SparkSession, quota: pd.DataFrame) -> DataFrame:
+    """One row per source. Joining it by broadcast leaves a source with many
+    documents spread over the tasks that read them."""
     rows = [(n, *(v.item() if hasattr(v, "item") else v for v in row)) for n, row in enumerate(quota.itertuples(index=False))]
-    return spark.createDataFrame(rows, "number int, key string, words long, target double, whole long, end long, part long")
+    return sized_broadcast(spark.createDataFrame(rows, "number int, key string, words long, target double, whole long, end long, part long"))
 
 
 def taken_words(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
