@@ -21,6 +21,7 @@ COUNTRIES = "paises"
 QUALIFICATIONS = "qualificacoes"
 LISTING_PAGES = "listing_pages"
 LAKE_FILES = "lake_files"
+RAW_HISTORY = "raw_history"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

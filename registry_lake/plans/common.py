@@ -55,11 +55,11 @@ def capital(col: str = "capital_social_da_empresa") -> Column:
     return parse_decimal_comma(col, "decimal(18,2)")
 
 
-def head_offices(cur_est: DataFrame) -> DataFrame:
+def head_offices(cur_est: DataFrame, *columns: str) -> DataFrame:
     """Per company, its current head office (``identificador_matriz_filial``
-    reads as 1; lowest ``cnpj_ordem`` if several): ``cnpj_basico``,
-    ``cnpj_ordem``, ``uf``, ``cnae_fiscal_principal``."""
+    reads as 1; lowest ``cnpj_ordem`` if several): ``cnpj_basico`` and
+    ``columns``."""
     ho = cur_est.where(is_code("identificador_matriz_filial", 1))
     return ho.groupBy("cnpj_basico").agg(
-        F.min_by(F.struct("cnpj_ordem", "uf", "cnae_fiscal_principal"), F.col("cnpj_ordem")).alias("_h")
-    ).select("cnpj_basico", "_h.cnpj_ordem", "_h.uf", "_h.cnae_fiscal_principal")
+        F.min_by(F.struct(*columns), F.col("cnpj_ordem")).alias("_h")
+    ).select("cnpj_basico", "_h.*")

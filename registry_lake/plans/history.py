@@ -14,12 +14,12 @@ from registry_lake import catalog as C
 from registry_lake.functions.keys import release_of
 from registry_lake.functions.parsing import read_int
 from registry_lake.operators.current import latest_per_key, latest_per_key_and_release, with_release
-from registry_lake.plans.common import ESTABLISHMENT_KEY, count_if
+from registry_lake.plans.common import ESTABLISHMENT_KEY, count_if, is_code
 from registry_lake.plans.datasets import ESTABLISHMENTS
 from registry_lake.plans.sql_text import as_int
 from registry_lake.session import ensure_checkpoint_dir, workspace
 
-CLOSED = 8
+ACTIVE, CLOSED = 2, 8
 KEY = list(ESTABLISHMENT_KEY)
 
 
@@ -125,39 +125,79 @@ def status_transition_counts(est: DataFrame) -> DataFrame:
     )
 
 
+def active_companies(est: DataFrame) -> DataFrame:
+    """Per calendar month, from the first release to the last, the companies with
+    an active establishment at its end. A status holds until a later release
+    replaces it.
+
+    Only changes are counted: establishments becoming active or not are summed
+    per company and release, then companies that gain their first or lose their
+    last active establishment per release, then both over the months."""
+    reps = _by_release(est, ["situacao_cadastral"]).select(
+        *KEY, "release", is_code("situacao_cadastral", ACTIVE).cast("int").alias("active"))
+    before = F.lag("active", 1, 0).over(Window.partitionBy(*KEY).orderBy("release"))
+    changes = reps.withColumn("change", F.col("active") - before).where("change != 0") \
+        .groupBy("cnpj_basico", "release").agg(F.sum("change").alias("change"))
+    held = F.sum("change").over(Window.partitionBy("cnpj_basico").orderBy("release"))
+    companies = changes.withColumn("held", held) \
+        .withColumn("turn", (F.col("held") > 0).cast("int") - (F.col("held") > F.col("change")).cast("int")) \
+        .groupBy(F.col("release").alias("month")).agg(F.sum("turn").alias("turn"))
+    first_day = lambda release: F.to_date(F.concat(release, F.lit("-01")))
+    release = release_of("source_file")
+    months = est.agg(F.min(release).alias("first"), F.max(release).alias("last")).where("first is not null").select(
+        F.explode(F.sequence(first_day(F.col("first")), first_day(F.col("last")), F.expr("interval 1 month"))).alias("day"))
+    return months.select(F.date_format("day", "yyyy-MM").alias("month")).join(companies, "month", "left").select(
+        "month", F.coalesce(F.sum("turn").over(Window.orderBy("month")), F.lit(0)).cast("bigint").alias("active_companies"))
+
+
+def field_changes(est: DataFrame) -> DataFrame:
+    """Per release and registry field, how many establishments of an earlier
+    release came back with the value filled, cleared or changed, and how many
+    were compared. One pass: an establishment gives a row for every field that
+    differs and one for the comparison itself."""
+    fields = [f for f in ESTABLISHMENTS.fields if f not in KEY]
+    values = F.struct(*fields)
+    reps = _by_release(est).select(*KEY, "release", values.alias("now"))
+    pairs = reps.withColumn("old", F.lag("now").over(Window.partitionBy(*KEY).orderBy("release"))).where("old is not null")
+    kind = lambda f: F.when(F.col(f"old.{f}").isNull() & F.col(f"now.{f}").isNotNull(), "filled") \
+        .when(F.col(f"now.{f}").isNull() & F.col(f"old.{f}").isNotNull(), "cleared") \
+        .when(F.col(f"old.{f}") != F.col(f"now.{f}"), "changed")
+    seen = F.array(F.struct(F.lit("").alias("field"), F.lit("compared").alias("kind")),
+                   *[F.struct(F.lit(f).alias("field"), kind(f).alias("kind")) for f in fields])
+    counts = pairs.select("release", F.explode(F.filter(seen, lambda x: x["kind"].isNotNull())).alias("x")) \
+        .groupBy("release", "x.field", "x.kind").agg(F.count(F.lit(1)).alias("n"))
+    # at most three counts a field: one small map per release
+    found = counts.groupBy("release").agg(F.map_from_entries(F.collect_list(
+        F.struct(F.concat_ws(" ", "kind", "field"), "n"))).alias("n"))
+    of = lambda name, field: F.coalesce(F.try_element_at("n", F.concat(F.lit(f"{name} "), field)), F.lit(0)).alias(name)
+    return found.withColumn("field", F.explode(F.array(*map(F.lit, fields)))).select(
+        "release", "field", of("compared", F.lit("")), *[of(k, F.col("field")) for k in ("filled", "cleared", "changed")])
+
+
 def partner_list_changes(socios: DataFrame) -> DataFrame:
     """Partners added and removed per company between consecutive releases.
 
-    A partner is (identificador, name, masked number) with NULL equal to
-    NULL, encoded as one JSON text so set differences are plain anti joins."""
-    ensure_checkpoint_dir(socios.sparkSession)
-    # read four times below: store the distinct members once
+    A partner is (identificador, name, masked number) with NULL equal to NULL.
+    Each counts +1 in its own release and -1 in the company's next one; what is
+    left over per partner and release was added or removed."""
     members = with_release(socios).select(
         "cnpj_basico", "release",
         F.to_json(F.struct("identificador_de_socio", "nome_do_socio_ou_razao_social",
                            "cnpj_ou_cpf_do_socio")).alias("member"),
-    ).distinct().checkpoint()
-    releases = members.select("cnpj_basico", "release").distinct()
+    ).distinct()
+    releases = with_release(socios).select("cnpj_basico", "release").distinct()
     w = Window.partitionBy("cnpj_basico").orderBy("release")
-    pairs = releases.withColumn("previous_release", F.lag("release").over(w)).where(
-        F.col("previous_release").isNotNull())
-    cur = pairs.join(members, ["cnpj_basico", "release"])
-    prev_members = members.withColumnRenamed("release", "previous_release")
-    added = (
-        cur.join(prev_members, ["cnpj_basico", "previous_release", "member"], "left_anti")
-        .groupBy("cnpj_basico", "release").agg(F.count(F.lit(1)).alias("added"))
-    )
-    before = pairs.join(prev_members, ["cnpj_basico", "previous_release"])
-    removed = (
-        before.join(members, ["cnpj_basico", "release", "member"], "left_anti")
-        .groupBy("cnpj_basico", "release").agg(F.count(F.lit(1)).alias("removed"))
-    )
+    around = releases.select("cnpj_basico", "release", F.lag("release").over(w).alias("previous_release"),
+                             F.lead("release").over(w).alias("next_release"))
+    turns = F.explode(F.array(
+        F.struct(F.col("release").alias("at"), F.col("previous_release").alias("previous"), F.lit(1).alias("n")),
+        F.struct(F.col("next_release").alias("at"), F.col("release").alias("previous"), F.lit(-1).alias("n"))))
     return (
-        pairs.join(added, ["cnpj_basico", "release"], "left")
-        .join(removed, ["cnpj_basico", "release"], "left")
-        .select("cnpj_basico", "release", "previous_release",
-                F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-                F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"))
+        members.join(around, ["cnpj_basico", "release"]).select("cnpj_basico", "member", turns.alias("t"))
+        .where("t.at is not null and t.previous is not null")
+        .groupBy("cnpj_basico", "t.at", "t.previous", "member").agg(F.sum("t.n").alias("n"))
+        .groupBy("cnpj_basico", F.col("at").alias("release"), F.col("previous").alias("previous_release"))
+        .agg(count_if(F.col("n") > 0).alias("added"), count_if(F.col("n") < 0).alias("removed"))
     )
 
 
@@ -189,6 +229,14 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return status_transition_counts(C.read_table(spark, root, C.ESTABLISHMENTS))
 
 
+def active_companies_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return active_companies(C.read_table(spark, root, C.ESTABLISHMENTS))
+
+
+def field_changes_by_release(spark: SparkSession, root: str) -> DataFrame:
+    return field_changes(C.read_table(spark, root, C.ESTABLISHMENTS))
+
+
 # --- SQL (DuckDB) stating what each job returns ---------------------------
 
 _REPS = f"""(SELECT * EXCLUDE (_rn), {as_int('situacao_cadastral')} AS status FROM (
@@ -263,3 +311,19 @@ m AS (SELECT lag(status) OVER w AS from_status, status AS to_status, row_number(
 SELECT CAST(from_status AS INTEGER) AS from_status, CAST(to_status AS INTEGER) AS to_status,
        count(*) AS establishments
 FROM m WHERE rn > 1 GROUP BY 1, 2"""
+
+ACTIVE_COMPANIES_BY_MONTH_SQL = f"""
+WITH r AS {_REPS},
+v AS (SELECT cnpj_basico, status, release AS a, lead(release) OVER w AS b FROM r
+      WINDOW w AS (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY release)),
+m AS (SELECT strftime(unnest(generate_series(CAST(min(release) || '-01' AS DATE), CAST(max(release) || '-01' AS DATE),
+                                             INTERVAL 1 MONTH)), '%Y-%m') AS month FROM r)
+SELECT month, count(DISTINCT cnpj_basico) AS active_companies
+FROM m LEFT JOIN v ON status = 2 AND a <= month AND (b IS NULL OR b > month) GROUP BY 1"""
+
+FIELD_CHANGES_BY_RELEASE_SQL = f"WITH r AS {_REPS}" + "\nUNION ALL\n".join(f"""
+SELECT release, '{f}' AS field, count(*) AS compared, count(*) FILTER (WHERE o IS NULL AND n IS NOT NULL) AS filled,
+       count(*) FILTER (WHERE o IS NOT NULL AND n IS NULL) AS cleared, count(*) FILTER (WHERE o <> n) AS changed
+FROM (SELECT release, {f} AS n, lag({f}) OVER w AS o, row_number() OVER w AS k FROM r
+      WINDOW w AS (PARTITION BY cnpj_basico, cnpj_ordem ORDER BY release)) WHERE k > 1 GROUP BY 1"""
+    for f in ESTABLISHMENTS.fields if f not in KEY)

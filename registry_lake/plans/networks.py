@@ -72,7 +72,7 @@ def distinct_persons_by_state(cur_partners: DataFrame, cur_est: DataFrame) -> Da
     HyperLogLog++ sketch at the usual precision (rsd 0.01) undercounts small
     states by register collisions (13 for 14 on these tables), which breaks
     a 5% bound, and finer sketches cost hundreds of KB per group buffer."""
-    states = head_offices(cur_est).select("cnpj_basico", "uf")
+    states = head_offices(cur_est, "uf")
     persons = cur_partners.where(is_code("identificador_de_socio", PERSON)).select(
         "cnpj_basico", "nome_do_socio_ou_razao_social", "cnpj_ou_cpf_do_socio")
     pairs = (

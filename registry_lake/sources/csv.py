@@ -50,14 +50,11 @@ WRITE_OPTIONS = {
 def field_widths(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Distinct field counts of the non-empty records of raw CSV files.
 
-    Quoted sections are removed before counting separators, so a ``;``
-    inside quotes does not count. The text is not decoded as ISO-8859-1
-    here: only the ASCII ``;`` and ``"`` matter."""
+    The text is not decoded as ISO-8859-1 here: only the ASCII ``;`` and ``"``
+    matter."""
     text = spark.read.option("recursiveFileLookup", "true").text(
         list(paths) if not isinstance(paths, str) else paths)
-    unquoted = F.regexp_replace("value", r'"[^"]*+"', "")
-    width = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ";", "")) + 1
-    return text.where(F.col("value") != "").select(width.alias("width")).distinct()
+    return text.where(F.col("value") != "").select(record_width("value").alias("width")).distinct()
 
 
 def check_widths(spark: SparkSession, paths: str | Sequence[str], allowed: Sequence[int]) -> None:
@@ -143,6 +140,16 @@ def csv_object_lines(objects: DataFrame) -> DataFrame:
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+#: A field that begins with a quote, up to its closing quote or the record's end.
+QUOTED_FIELD = r'(^|;)"(?:[^"]++|"")*+"?'
+
+
+def record_width(line: str) -> F.Column:
+    """Number of fields of a raw record: separators outside quoted fields, plus one."""
+    bare = F.regexp_replace(line, QUOTED_FIELD, "$1")
+    return F.length(bare) - F.length(F.translate(bare, ";", "")) + 1
+
+
 def parse_records(lines: DataFrame, fields, line_col: str = "line") -> DataFrame:
     """Split raw records into named string fields: ``;`` outside quotes, a
     doubled quote is one quote, empty fields are NULL, short records are

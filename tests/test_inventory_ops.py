@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from registry_lake.operators.rename import rename_positional, rename_strict, replace_columns, select_alias, sql_over_view
 from registry_lake.plans.ingestion import freshness
 from registry_lake.session import workspace
-from registry_lake.sources.html import filter_dataset_links, join_link_listing, landing_key
+from registry_lake.sources.html import join_link_listing, landing_key
 from registry_lake.sources.parquet import sink_parquet_overwrite, sink_zones
 
 UTC = dt.timezone.utc
@@ -57,16 +57,21 @@ def test_links_and_keys(spark):
     links = spark.createDataFrame(
         [(1, "https://pub.example/2024-12/Empresas3.zip"), (1, "https://pub.example/2024-12/Socios1.zip"),
          (1, "https://pub.example/2024-12/EMPRESAS5.zip")], "page_id long, url string")
-    picked = filter_dataset_links(links, "Empresas")
-    assert picked.count() == 2
     k = links.select(landing_key(F.col("url")).alias("k")).select("k.*").collect()[0]
     assert (k["file_name"], k["stem"], k["dataset"], k["key"]) == (
         "Empresas3.zip", "Empresas3", "Empresas", "Empresas/Empresas3.CSV")
-    listing = spark.createDataFrame([(1, "Empresas3.zip", dt.datetime(2024, 12, 16, 10, 17, tzinfo=UTC))],
-                                    "page_id long, file_name string, published_at timestamp")
-    manifest = join_link_listing(links.select("page_id", "url", landing_key(F.col("url")).file_name.alias("file_name")),
-                                 listing)
-    assert manifest.count() == 1
+    page = "https://pub.example/2024-12/"
+    listing = spark.createDataFrame(
+        [(page, "Empresas3.zip", dt.datetime(2024, 12, 16, 10, 17, tzinfo=UTC)),
+         ("https://mirror.example/2024-12/", "Empresas3.zip", dt.datetime(2024, 12, 17, tzinfo=UTC)),
+         ("https://pub.example/2024-11/", "Socios1.zip", dt.datetime(2024, 11, 16, tzinfo=UTC))],
+        "url string, file_name string, published_at timestamp")
+    manifest = {r["file_name"]: (r["release"], r["key"], r["published_at"] and r["published_at"].day)
+                for r in join_link_listing(links.unionAll(links), listing).collect()}
+    assert manifest == {
+        "Empresas3.zip": ("2024-12", "raw/Empresas/Empresas3.CSV", 17),
+        "Socios1.zip": ("2024-12", "raw/Socios/Socios1.CSV", None),
+        "EMPRESAS5.zip": ("2024-12", "raw/EMPRESAS/EMPRESAS5.CSV", None)}
 
 
 def test_freshness_rules(spark):
