@@ -9,16 +9,19 @@ number of input splits.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from registry_lake.operators.rename import rename_positional, select_alias
 from registry_lake.plans.datasets import ALL, LARGE, DatasetSpec, spec as dataset_spec
-from registry_lake.sources.csv import check_widths, prefix_glob, scan_csv_delimited, sink_raw_csv
+from registry_lake.sources.csv import prefix_glob, scan_csv_delimited, scan_exact_width, sink_raw_csv
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -87,9 +90,11 @@ def scan_raw(spark: SparkSession, lake: Lake, spec: DatasetSpec, compat: bool =
             return rename_positional(df, spec.fields)
         return select_alias(df, {f"_c{i}": n for i, n in enumerate(spec.fields)})
     if spec.strict:
-        # exactly the registry fields, with or without the two lineage fields
-        check_widths(spark, path, [len(spec.fields), len(spec.fields) + 2])
-    df = scan_csv_delimited(spark, path, spec.raw_schema())
+        width = len(spec.fields)
+        schema = spec.raw_schema()
+        df = scan_exact_width(spark, path, schema[:width], schema[width:])
+    else:
+        df = scan_csv_delimited(spark, path, spec.raw_schema())
     if not lineage_from_files:
         return df
     return df.select(
@@ -108,12 +113,12 @@ def load_dataset(spark: SparkSession, lake: Lake, dataset: str | DatasetSpec,
                  compat: bool = False, lineage_from_files: bool = False) -> LoadResult:
     """Load one dataset: write trusted, then refined, replacing both tables.
 
-    Trusted holds every raw row (no filter between scan and write), so its
-    stored row count is the raw count; the refined count must agree. Both
-    counts come from Parquet footers, not from another pass over the data.
+    Raw rows are counted as the scan for trusted reads them; the rows of both
+    stored tables, known from their Parquet footers, must agree with them.
     """
     spec = dataset_spec(dataset) if isinstance(dataset, str) else dataset
-    raw = scan_raw(spark, lake, spec, compat, lineage_from_files)
+    read = Observation()
+    raw = scan_raw(spark, lake, spec, compat, lineage_from_files).observe(read, F.count(F.lit(1)).alias("rows"))
     trusted_df = spec.convert(raw, compat) if spec.convert_before_trusted else raw
     trusted_path = lake.path("trusted", spec.name)
     trusted_df.write.mode("overwrite").parquet(trusted_path)
@@ -123,11 +128,10 @@ def load_dataset(spark: SparkSession, lake: Lake, dataset: str | DatasetSpec,
     refined_path = lake.path("refined", spec.name)
     refined_df.write.mode("overwrite").parquet(refined_path)
 
-    raw_rows = stored_rows(spark, trusted_path)
-    refined_rows = stored_rows(spark, refined_path)
-    if raw_rows != refined_rows:
-        raise RuntimeError(f"{spec.name}: {raw_rows} raw rows but {refined_rows} refined rows")
-    return LoadResult(spec.name, raw_rows, raw_rows, refined_rows, trusted_path, refined_path)
+    counts = read.get["rows"], stored_rows(spark, trusted_path), stored_rows(spark, refined_path)
+    if len(set(counts)) > 1:
+        raise RuntimeError("{}: {} raw, {} trusted and {} refined rows".format(spec.name, *counts))
+    return LoadResult(spec.name, *counts, trusted_path, refined_path)
 
 
 def read_refined(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
@@ -156,6 +160,7 @@ def full_load(spark: SparkSession, lake: Lake, datasets=None, compat: bool = Fal
             res = load_dataset(spark, lake, spec, compat)
             return (spec.name, "succeeded", res.refined_rows)
         except Exception:  # reported, not raised: the other datasets go on
+            log.exception("loading %s failed", spec.name)
             return (spec.name, "failed", None)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -47,24 +47,6 @@ WRITE_OPTIONS = {
 }
 
 
-def field_widths(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Distinct field counts of the non-empty records of raw CSV files.
-
-    The text is not decoded as ISO-8859-1 here: only the ASCII ``;`` and ``"``
-    matter."""
-    text = spark.read.option("recursiveFileLookup", "true").text(
-        list(paths) if not isinstance(paths, str) else paths)
-    return text.where(F.col("value") != "").select(record_width("value").alias("width")).distinct()
-
-
-def check_widths(spark: SparkSession, paths: str | Sequence[str], allowed: Sequence[int]) -> None:
-    """Fail unless every record has one of the ``allowed`` field counts."""
-    bad = field_widths(spark, paths).where(~F.col("width").isin(*allowed)).limit(5).collect()
-    if bad:
-        widths = sorted(r["width"] for r in bad)
-        raise ValueError(f"records with {widths} fields; expected {sorted(allowed)}")
-
-
 def prefix_glob(root: str, dataset: str) -> str:
     """Every file named ``<dataset>*`` under ``root`` and the files inside
     folders so named (the shards of one dataset)."""
@@ -84,8 +66,7 @@ def scan_csv_delimited(
 
     With ``schema`` the fields are named and typed by position; short rows
     are padded with NULL and long rows cut. ``strict`` makes Spark fail the
-    job on any row whose width differs from the schema (see also
-    :func:`check_widths`). Without a schema the columns
+    job on any row whose width differs from the schema. Without a schema the columns
     are ``_c0`` .. ``_cN``, strings unless ``infer_schema``.
     """
     reader = spark.read.options(**(COMPAT_READ_OPTIONS if compat else READ_OPTIONS))
@@ -150,6 +131,22 @@ def record_width(line: str) -> F.Column:
     return F.length(bare) - F.length(F.translate(bare, ";", "")) + 1
 
 
+def scan_exact_width(spark: SparkSession, paths: str | Sequence[str], fields: StructType,
+                     lineage: StructType) -> DataFrame:
+    """Read raw CSV shards whose records hold exactly ``fields``, followed by a
+    complete ``lineage`` (a ``<release>/<file>`` name and a time) or by nothing.
+    Any other record fails the job. One scan: the reader hands over the text of
+    records that do not fill the schema, and only those are measured again."""
+    schema = StructType([*fields, *lineage, StructField("_record", StringType())])
+    rows = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="_record").schema(schema).csv(
+        [paths] if isinstance(paths, str) else list(paths))
+    name, time = lineage.names
+    complete = F.col(name).rlike("^[0-9]{4}-[0-9]{2}/") & F.col(time).isNotNull()
+    exact = F.when(F.col("_record").isNull(), complete).otherwise(record_width("_record") == len(fields))
+    error = F.raise_error(F.lit(f"a record does not have exactly {len(fields)} registry fields")).cast("string")
+    return rows.withColumn(name, F.when(exact, F.col(name)).otherwise(error)).drop("_record")
+
+
 def parse_records(lines: DataFrame, fields, line_col: str = "line") -> DataFrame:
     """Split raw records into named string fields: ``;`` outside quotes, a
     doubled quote is one quote, empty fields are NULL, short records are

@@ -101,16 +101,33 @@ def test_csv_edge_cases(spark):
     assert refined["00000003"]["porte_da_empresa"] is None
 
 
-def test_tax_regime_rejects_rows_of_another_width(spark, sf001):
+@pytest.mark.parametrize("surplus", ['"EXTRA"', '"EXTRA";"MORE"', '"";""'])
+def test_tax_regime_rejects_rows_of_another_width(spark, sf001, surplus):
     lake = land_all(spark, sf001, [TAX_REGIME])
-    # a made-up shard with an eighth registry field
+    # a made-up shard with surplus registry fields
     bad = os.path.join(lake.raw, "Simples_extra.csv")
     with open(bad, "w", encoding="iso-8859-1") as fh:
-        fh.write('"00000001";"S";"20200101";"0";"N";"0";"0";"EXTRA"\n')
-    with pytest.raises(ValueError):
+        fh.write('"00000001";"S";"20200101";"0";"N";"0";"0";' + surplus + "\n")
+    with pytest.raises(Exception, match="exactly 7 registry fields"):
         L.load_dataset(spark, lake, TAX_REGIME)
 
 
+def test_tax_regime_takes_shards_without_lineage(spark, tmp_path):
+    # a made-up shard as the publisher stores it
+    (tmp_path / "raw" / "Simples").mkdir(parents=True)
+    (tmp_path / "raw" / "Simples" / "Simples.CSV").write_text('"00000001";"S";"20200101";"0";"N";"0";""\n')
+    result = L.load_dataset(spark, L.Lake.under(str(tmp_path)), TAX_REGIME)
+    assert (result.raw_rows, result.trusted_rows, result.refined_rows) == (1, 1, 1)
+
+
+def test_load_fails_when_stored_rows_differ_from_raw(spark, sf0001, monkeypatch):
+    lake = land_all(spark, sf0001, [COMPANIES])
+    counted = L.stored_rows
+    monkeypatch.setattr(L, "stored_rows", lambda s, path: counted(s, path) - ("trusted" in path))
+    with pytest.raises(RuntimeError, match="raw"):
+        L.load_dataset(spark, lake, COMPANIES)
+
+
 def test_full_load_reports_each_dataset(spark, sf0001):
     lake = land_all(spark, sf0001)
     report = {r["dataset"]: (r["status"], r["rows"]) for r in L.full_load(spark, lake).collect()}
