@@ -13,6 +13,14 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
 
 
+def bounded_keys(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` of the narrow ``rows``, chosen by a hash of ``key``; the same
+    on each run. Small enough to be broadcast to the texts it names."""
+    order = F.xxhash64(F.lit(11), key)
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(order <= int(share * 2 ** 64) - 2 ** 63 - 1).orderBy(order).limit(most)
+
+
 def bounded_sample(rows: DataFrame, most_rows: int, most_chars: int) -> pd.DataFrame:
     """A random sample of whole ``rows`` (``doc_id``, ``text`` and others) with at
     most ``most_rows`` rows and ``most_chars`` characters; the same on each run.

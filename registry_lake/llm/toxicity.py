@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.llm.samples import bounded_sample, fold
+from registry_lake.llm.samples import bounded_keys, bounded_sample, fold
 from registry_lake.llm.words import lower_ascii, words_of
 
 #: Bounds of the sample of each class that trains the dictionaries.
@@ -138,9 +138,11 @@ def toxicity(text: str | Column, model: Model | None) -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a label that may be learnt from: those outside fold 0."""
+    """Documents with a label that may be learnt from, outside fold 0: at most
+    ``SAMPLE_ROWS`` labels of each kind, chosen before any text is read."""
     known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id", FOLDS) != 0)).select("doc_id", "toxic").distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    chosen = [bounded_keys(known.where(F.col("toxic") == k), "doc_id", SAMPLE_ROWS) for k in (0, 1)]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
