@@ -111,23 +111,6 @@ def _as_table(spark: SparkSession, quota: pd.DataFrame) -> DataFrame:
     return sized_broadcast(spark.createDataFrame(rows, "number int, key string, words long, target double, whole long, end long, part long"))
 
 
-def taken_words(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` for every row
-    of ``docs`` (``doc_id``, ``text``, ``source``).
-
-    A document is taken whole, perhaps repeatedly. Only the one at which its
-    source reaches the target gives part of its words. Repeated rows are taken
-    alike. Null texts have no words; null sources are one source; an
-    empty table gives no rows."""
-    sized = Scratch(docs.sparkSession, "sizes").store(docs.select(
-        "doc_id", word_count(F.col("text")).alias("size"), source_key().alias("key"), permuted().alias("place")))
-    once_more = F.when(F.col("place") < F.col("end"), F.col("size")) \
-        .when(F.col("place") == F.col("end"), F.least("size", "part")).otherwise(0)
-    return sized.join(_as_table(docs.sparkSession, quotas(sized, weights, most)), "key").select(
-        "doc_id", "size", F.col("words").alias("source_size"), "target",
-        (F.col("size") * F.col("whole") + once_more).cast("long").alias("taken"))
-
-
 class Tree:
     """Divides ``blocks`` of each source among ``shards``."""
 
@@ -169,19 +152,18 @@ def first_words(text: pd.Series, count: pd.Series) -> pd.Series:
     return pd.Series([cut(t, n) for t, n in zip(text, count)], dtype=object)
 
 
-def mixed_documents(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The mix itself: the columns of ``docs`` (``doc_id``, ``text``, ``source`` and
-    any others), one row for every time a document is taken, in shuffled shards
-    that each hold the sources in a drawn proportion. The one document at which a
-    source reaches its target is cut after its last wanted word. Documents without
-    words add nothing to a mix of words and are left out."""
-    row = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"),
-                      source_key().alias("key"), permuted().alias("place"))
-    sized = Scratch(docs.sparkSession, "mix").store(row.drop("row"))
-    quota = quotas(sized, weights, most)
-    total = int(quota["words"].sum())
+def _measured(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with its words, its source and its place."""
+    return docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"),
+                       source_key().alias("key"), permuted().alias("place"))
+
+
+def _drawn(measured: DataFrame, quota: pd.DataFrame, shard_words: int) -> DataFrame:
+    """One of the ``measured`` rows for every ``turn`` in which it is taken, in the
+    shard that the tree draws for it."""
+    spark, total = measured.sparkSession, int(quota["words"].sum())
     if not total:
-        return docs.limit(0)
+        return measured.withColumn("turn", F.lit(0).cast("long")).limit(0)
     shards = -(-total // shard_words)
     parts = np.maximum(1, SHARD_BLOCKS * shards * quota["words"].to_numpy() // total)
     scale = 2.0 ** ORDER_BITS
@@ -196,15 +178,49 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS
 
     at_end = F.col("place") == F.col("end")
     turns = F.col("whole") + ((F.col("place") < F.col("end")) | at_end & (F.col("part") > 0)).cast("long")
-    taken = row.join(_as_table(docs.sparkSession, quota), "key").where((F.col("size") > 0) & (turns > 0)) \
+    taken = measured.join(_as_table(spark, quota), "key").where((F.col("size") > 0) & (turns > 0)) \
         .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), turns - 1)))
     cut = at_end & (F.col("turn") == F.col("whole")) & (F.col("part") < F.col("size"))
     text = F.coalesce(first_words(F.when(cut, F.col("row.text")), "part"), "row.text")
     return taken.withColumn("shard", shard_of("number", "place", "turn")) \
         .withColumn("row", F.col("row").withField("text", text)) \
-        .repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("place", "turn", F.lit(SEED))).select("row.*")
+        .repartitionById(shards, "shard").sortWithinPartitions(F.xxhash64("place", "turn", F.lit(SEED)))
+
+
+def mixed_documents(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """The mix itself: the columns of ``docs`` (``doc_id``, ``text``, ``source`` and
+    any others), one row for every time a document is taken, in shuffled shards
+    that each hold the sources in a drawn proportion. The one document at which a
+    source reaches its target is cut after its last wanted word. Documents without
+    words add nothing to a mix of words and are left out."""
+    measured = _measured(docs)
+    sized = Scratch(docs.sparkSession, "mix").store(measured.drop("row"))
+    return _drawn(measured, quotas(sized, weights, most), shard_words).select("row.*")
+
+
+def taken_words(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` for every row
+    of ``docs`` (``doc_id``, ``text``, ``source``): the mix is drawn and stored, and
+    its words are counted by document.
+
+    A document is taken whole, perhaps repeatedly. Only the one at which its
+    source reaches the target gives part of its words. Repeated rows are taken
+    alike. Null texts have no words; null sources are one source; an
+    empty table gives no rows."""
+    scratch = Scratch(docs.sparkSession, "taken")
+    measured = _measured(docs.select("doc_id", "text", "source"))
+    sized = scratch.store(measured.select("row.doc_id", "size", "key", "place"))
+    quota = quotas(sized, weights, most)
+    mix = scratch.store(_drawn(measured, quota, shard_words).select("key", "place", "turn", "row.text"))
+    # repeated rows share a place, and each has one first turn
+    words = scratch.store(mix.groupBy("key", "place").agg(
+        F.sum(word_count(F.col("text"))).alias("words_drawn"), F.count_if(F.col("turn") == 0).alias("rows_drawn")))
+    scratch.drop(mix)
+    return sized.join(words, ["key", "place"], "left").join(_as_table(docs.sparkSession, quota), "key").select(
+        "doc_id", "size", F.col("words").alias("source_size"), "target",
+        F.coalesce(F.expr("words_drawn div rows_drawn"), F.lit(0)).cast("long").alias("taken"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the mix takes from every stored document."""
+    """Words that the drawn mix takes from every stored document."""
     return taken_words(spark.read.parquet(f"{root}/documents.parquet"))

@@ -124,6 +124,24 @@ def test_mix_meets_its_targets(docs, rows):
     assert abs(sum(len(split(r["text"])) for r in mix.collect()) - got["taken"].sum()) <= 10
 
 
+def test_taken_words_are_counted_in_the_drawn_mix(docs, monkeypatch):
+    drawn = []
+
+    class Recorded(mixing.Tree):
+        def __init__(self, blocks, shards):
+            super().__init__(blocks, shards)
+            drawn.append(shards)
+
+    monkeypatch.setattr(mixing, "Tree", Recorded)
+    got = mixing.taken_words(docs, shard_words=5000).where("doc_id between 5 and 399").collect()
+    assert drawn and drawn[0] > 1
+    mix = Counter()
+    for r in mixing.mixed_documents(docs, shard_words=5000).collect():
+        mix[r["doc_id"]] += len(split(r["text"]))
+    assert {r["doc_id"]: r["taken"] for r in got} == {i: mix[i] for i in range(5, 400)}
+    assert any(r["taken"] == 0 for r in got) and any(r["taken"] > r["size"] for r in got)
+
+
 def test_splitting_tree_gives_every_block_one_shard():
     blocks = np.array([100, 7, 0, 301])
     source = np.repeat(np.arange(4), blocks)
