@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from registry_lake.llm.words import word_array
 from registry_lake.session import Scratch
@@ -26,8 +27,12 @@ STATS = {"word_length": 0.10, "symbol_share": 0.03, "repeated_lines": 0.10, "rep
 #: Squared distance that one in 10 million normal vectors of four statistics exceeds.
 CUTOFF = 38.0
 STEPS = 4
-#: Groups with fewer documents are estimated together, by language.
+#: Groups with fewer documents are estimated together, by language, and languages
+#: with fewer together with all documents.
 LEAST_GROUP = 200
+EVERYTHING = 0
+#: Documents with which a language's own centre weighs as much as that of all.
+HALF_OWN = 10
 #: Expected squared deviation of the nearest half of four normal statistics.
 HALF_SHRINK = 2.19
 
@@ -123,40 +128,63 @@ def _median(rows: DataFrame) -> DataFrame:
     return rows.groupBy("grp").agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
 
 
+def _medians() -> list[Column]:
+    return [F.percentile_approx(n, 0.5, 1000).alias(f"m_{n}") for n in STATS]
+
+
+def _centred(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``rows`` with their statistics as ``y_`` columns, relative to the centre of
+    their language. The fewer documents a language has, the nearer its centre is to
+    that of all documents."""
+    language = F.xxhash64(F.to_json(F.struct("lang")))
+    usable = rows.where("n_words >= 20")
+    whole = usable.agg(*_medians()).first()
+    own = F.col("n") / (F.col("n") + HALF_OWN)
+    centres = scratch.store(usable.groupBy(language.alias("language")).agg(F.count(F.lit(1)).alias("n"), *_medians())
+                            .select("language", *[(own * F.col(f"m_{n}") + (1 - own) * whole[f"m_{n}"]).alias(f"m_{n}") for n in STATS]))
+    return rows.withColumn("language", language).join(centres, "language", "left") \
+        .select(*rows.columns, *[(F.col(n) - F.col(f"m_{n}")).alias(f"y_{n}") for n in STATS])
+
+
 def reject_outliers(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """``doc_id``, the counts of its text, its group, ``distance`` (squared,
-    null without an estimate) and ``outlier`` for every row of ``docs``
+    """``doc_id``, the counts of its text, its group, ``distance`` (squared) and
+    ``outlier`` for every row of ``docs``
     (``doc_id``, ``text``, ``lang``, ``source``; other columns are ignored).
 
     The estimate starts from the documents nearest to the medians and repeats
     the concentration step, which never increases the determinant: take the
     half nearest to the last estimate and estimate again. Null languages and
     sources are groups like any other; null texts count as empty; repeated rows
-    each count. Only texts of twenty words or more enter estimates. A language
-    with fewer than ``LEAST_GROUP`` documents in its small groups has no
-    estimate for them, and they stay."""
+    each count. Only texts of twenty words or more enter estimates. Where the small
+    groups of a language have fewer than ``LEAST_GROUP`` documents together, these
+    are measured by how all documents spread around the centres of their languages.
+    The distance is null only for shorter texts of a group that has no others."""
     scratch = Scratch(docs.sparkSession, "outliers")
     counted = docs.select("doc_id", "lang", "source", *text_statistics(F.col("text"))) \
         .select("doc_id", "lang", "source", "counts.*")
     rows = scratch.store(counted.withColumns(transformed()))
     usable = rows.where("n_words >= 20")
-    sizes = usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")) \
-        .withColumn("own", F.col("n") >= LEAST_GROUP)
+    sizes = usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
+    small = F.col("n") < LEAST_GROUP
+    together = F.sum(F.when(small, F.col("n"))).over(Window.partitionBy("lang"))
     # the key as a hash: it joins nulls, and an own group differs from the shared one
     own = F.xxhash64(F.to_json(F.struct("lang", "source")))
-    groups = sizes.select(own.alias("key"), F.when(F.col("own"), own)
-                          .otherwise(F.xxhash64(F.to_json(F.struct("lang")))).alias("grp"))
-    rows = rows.withColumn("key", own).join(groups, "key", "left").drop("key")
-    rows = scratch.store(rows)
+    groups = scratch.store(sizes.withColumn("together", together).select(own.alias("key"), F.when(~small, own)
+        .when(F.col("together") >= LEAST_GROUP, F.xxhash64(F.to_json(F.struct("lang")))).otherwise(EVERYTHING).alias("grp")))
+    rows = scratch.store(rows.withColumn("key", own).join(groups, "key", "left").drop("key"))
     usable = rows.where("n_words >= 20").select("grp", *STATS)
-    large = usable.groupBy("grp").count().where(F.col("count") >= LEAST_GROUP).select("grp")
-    usable = usable.join(large, "grp", "left_semi")
-    medians = usable.groupBy("grp").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"m_{n}") for n in STATS])
+    if not groups.where(F.col("grp") == EVERYTHING).isEmpty():
+        centred = scratch.store(_centred(rows, scratch))
+        rows = centred.withColumns({n: F.when(F.col("grp") == EVERYTHING, F.col(f"y_{n}")).otherwise(F.col(n)) for n in STATS}) \
+            .select(*rows.columns)
+        everything = centred.where("n_words >= 20").select(F.lit(EVERYTHING).cast("long").alias("grp"), *[F.col(f"y_{n}").alias(n) for n in STATS])
+        usable = scratch.store(usable.where(F.col("grp") != EVERYTHING).unionByName(everything))
+    medians = scratch.store(usable.groupBy("grp").agg(*_medians()))
     near = sum(((F.col(n) - F.col(f"m_{n}")) / floor) ** 2 for n, floor in STATS.items())
     ranked = usable.join(medians, "grp").select("grp", *STATS, near.alias("d2"))
     for _ in range(STEPS):
         ranked = scratch.store(ranked)
-        inner = ranked.join(_median(ranked), "grp")
+        inner = ranked.join(scratch.store(_median(ranked)), "grp")
         estimate = scratch.store(_estimate(inner, F.col("d2") <= F.col("half"), HALF_SHRINK))
         ranked = _distance(usable, estimate)
     return _distance(rows, estimate).withColumnRenamed("d2", "distance") \

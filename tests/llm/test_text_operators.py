@@ -72,6 +72,18 @@ def test_outliers_are_rejected_and_ordinary_documents_stay(spark):
     assert sum(got[i] for i, *_ in plain) >= 597
 
 
+def test_outliers_of_a_rare_language_are_rejected(spark):
+    rng = random.Random(4)
+    def text(lang, mark=""):
+        return " ".join(w + mark for w in rng.choices(WORDS[lang] + [f"w{k}" for k in range(500)], k=60))
+    plain = [(i, text("en"), "en", None) for i in range(400)] + [(400 + i, text("fr"), "fr", None) for i in range(30)]
+    odd = [(1000 + i, text("fr", "$$$###"), "fr", None) for i in range(3)]
+    df = spark.createDataFrame(plain + odd, "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: r for r in outliers.document_quality(df).collect()}
+    assert len(got) == 433 and all(r["distance"] is not None for r in got.values())
+    assert not any(got[i]["kept"] for i, *_ in odd) and sum(got[i]["kept"] for i, *_ in plain) >= 427
+
+
 @pytest.mark.parametrize("width", [1, 5, 8, 13, 16, 17, 32])
 def test_bit_packing_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1003, dtype=np.uint64).astype("<u4")
