@@ -21,18 +21,40 @@ def bounded_keys(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(order <= int(share * 2 ** 64) - 2 ** 63 - 1).orderBy(order).limit(most)
 
 
-def bounded_sample(rows: DataFrame, most_rows: int, most_chars: int) -> pd.DataFrame:
+def _level(counts: list[int], most: int) -> float:
+    """How many rows each group may give so that all together give ``most``."""
+    left = most
+    for k, count in enumerate(sorted(counts)):
+        if count * (len(counts) - k) > left:
+            return left / (len(counts) - k)
+        left -= count
+    return float(most)
+
+
+def bounded_sample(rows: DataFrame, most_rows: int, most_chars: int, each: str | None = None) -> pd.DataFrame:
     """A random sample of whole ``rows`` (``doc_id``, ``text`` and others) with at
     most ``most_rows`` rows and ``most_chars`` characters; the same on each run.
-    One row is taken even if its text alone is longer."""
-    order = F.xxhash64(F.lit(7), "doc_id", "text")
+    Values of the column ``each`` have equal parts in it, and rare ones all their
+    rows. Texts that do not fit are left out, but one row is always taken."""
+    spark, order = rows.sparkSession, F.xxhash64(F.lit(7), "doc_id", "text")
+    group = F.col(each).cast("string") if each else F.lit("")
+    counts = [(r["group"], r["count"]) for r in rows.groupBy(group.alias("group")).count().collect()]
+    if not counts:
+        return rows.limit(0).toPandas()
     # the share of hashes that holds about as many rows as are wanted
-    share = min(1.0, most_rows / max(1, rows.count()))
-    likely = order <= int(share * 2 ** 64) - 2 ** 63 - 1
-    sizes = rows.where(likely).select(F.length("text").alias("size"), order.alias("at")).toPandas() \
-        .sort_values("at", ignore_index=True)[:most_rows]
+    level = _level([n for _, n in counts], most_rows)
+    limits = [(g, int(min(1.0, level / n) * 2 ** 64) - 2 ** 63 - 1) for g, n in counts]
+    likely = rows.select(F.length("text").alias("size"), order.alias("at"), group.alias("group")) \
+        .join(F.broadcast(spark.createDataFrame(limits, "group string, last long")), "group").where("at <= last")
+    sizes = likely.select("size", "at", "group").toPandas().sort_values("at", ignore_index=True)
     if sizes.empty:
         return rows.limit(0).toPandas()
-    fits = sizes["size"].fillna(0).cumsum() <= most_chars
-    last = sizes["at"][fits].iloc[-1] if fits.any() else sizes["at"].iloc[0]
-    return rows.where(order <= int(last)).orderBy(order).toPandas()
+    sizes["turn"] = sizes.groupby("group").cumcount()
+    sizes = sizes.sort_values(["turn", "at"], ignore_index=True)[:most_rows]
+    chosen, left = set(), most_chars
+    for size, at in zip(sizes["size"].fillna(0), sizes["at"]):
+        if size <= left:
+            chosen.add(int(at))
+            left -= size
+    wanted = spark.createDataFrame([(at,) for at in chosen or {int(sizes["at"].iloc[0])}], "sampled_at long")
+    return rows.join(F.broadcast(wanted), order == F.col("sampled_at"), "left_semi").orderBy(order).toPandas()

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from registry_lake.llm import language, maxent, mixing, outliers, packing, simhash, tokens, toxicity
+from registry_lake.llm import language, maxent, mixing, outliers, packing, samples, simhash, tokens, toxicity
 from registry_lake.session import workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
@@ -200,6 +200,12 @@ def test_language_of_held_out_documents(docs):
     assert {r["f"]["lang_pred"] for r in got if r["doc_id"] in (400, 401, 402)} == {"und"}
 
 
+def test_samples_leave_out_only_texts_that_do_not_fit(spark):
+    rows = [(i, "a" * (10 if i % 2 else 5000)) for i in range(60)]
+    got = samples.bounded_sample(spark.createDataFrame(rows, "doc_id long, text string"), 100, 1000)
+    assert sorted(got["doc_id"]) == list(range(1, 60, 2))
+
+
 def test_toxic_words_are_learnt(spark):
     rng = random.Random(2)
     def text(toxic):
