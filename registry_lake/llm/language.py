@@ -104,9 +104,10 @@ class Predictor:
 
 def train(docs: DataFrame) -> Model | None:
     """A model from ``doc_id``, ``text`` and ``lang`` of a bounded sample of the
-    rows that have both text and language; none if there is no such row."""
+    rows that have both text and language, drawn by language so that rare ones are
+    learnt too; none if there is no such row."""
     sample = bounded_sample(docs.where("text is not null and lang is not null").select("doc_id", "text", "lang"),
-                            SAMPLE_ROWS, SAMPLE_CHARS)
+                            SAMPLE_ROWS, SAMPLE_CHARS, each="lang")
     return Model(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 

@@ -200,6 +200,13 @@ def test_language_of_held_out_documents(docs):
     assert {r["f"]["lang_pred"] for r in got if r["doc_id"] in (400, 401, 402)} == {"und"}
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 20)
+    rows = [(i, "the house of the river", "en") for i in range(2000)] + [(5000 + i, "το σπίτι και το ποτάμι", "el") for i in range(3)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.langs == ["el", "en"]
+
+
 def test_samples_leave_out_only_texts_that_do_not_fit(spark):
     rows = [(i, "a" * (10 if i % 2 else 5000)) for i in range(60)]
     got = samples.bounded_sample(spark.createDataFrame(rows, "doc_id long, text string"), 100, 1000)
