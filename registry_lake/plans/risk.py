@@ -14,7 +14,7 @@ distributed gradient aggregation.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -27,6 +27,7 @@ from registry_lake.functions.keys import release_of
 from registry_lake.functions.parsing import parse_compact_date, read_int
 from registry_lake.operators.current import latest_per_key
 from registry_lake.plans.common import capital, count_if, is_code
+from registry_lake.session import Scratch
 
 ACTIVE, CLOSED = 2, 8
 FEATURES = (
@@ -114,6 +115,16 @@ def _model() -> Pipeline:
     ])
 
 
+def fit(rows: DataFrame) -> PipelineModel:
+    """Fit the model to ``rows``, stored once for all its passes. The fitted model is
+    stored and read back, which leaves behind the training summary: that would tie
+    every scoring task to this session."""
+    scratch = Scratch(rows.sparkSession, "closure-risk")
+    path = f"{scratch.root}/model"
+    _model().fit(scratch.store(rows)).save(path)
+    return PipelineModel.load(path)
+
+
 def training_rows(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: DataFrame,
                   as_of: str) -> DataFrame:
     """Establishments active at release ``as_of`` with their features and label."""
@@ -131,7 +142,7 @@ def holdout_auc(est: DataFrame, emp: DataFrame, simples: DataFrame, socios: Data
     latest = latest_release or est.agg(F.max(release_of("source_file"))).first()[0]
     rows = training_rows(est, emp, simples, socios, _shift(latest, -12))
     train, test = rows.randomSplit([0.8, 0.2], seed=seed)
-    scored = _model().fit(train).transform(test)
+    scored = fit(train).transform(test)
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
 
@@ -143,7 +154,7 @@ def train_and_score(est: DataFrame, emp: DataFrame, simples: DataFrame, socios:
     year)."""
     latest = latest_release or est.agg(F.max(release_of("source_file"))).first()[0]
     training = _shift(latest, -12)
-    model = _model().fit(training_rows(est, emp, simples, socios, training))
+    model = fit(training_rows(est, emp, simples, socios, training))
     current = _snapshot(est, emp, simples, socios, latest).where(F.col("status") == ACTIVE)
     scored = model.transform(current)
     return scored.select("cnpj_basico", "cnpj_ordem", "uf",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from registry_lake.catalog import read_table
-from registry_lake.plans import identity, risk
+from registry_lake.plans import datasets, identity, load, risk
 
 
 def test_identity_resolution_links_variants_only(spark):
@@ -49,3 +49,10 @@ def test_closure_risk_scores_are_probabilities(spark, sf001):
     scores = risk.train_and_score(est, emp, sim, soc)
     assert scores.where("risk < 0 OR risk > 1").count() == 0
     assert scores.count() > 0
+
+
+def test_closure_risk_works_after_a_load(spark, sf0001, tmp_path):
+    lake = load.Lake.under(str(tmp_path))
+    load.land_raw(read_table(spark, sf0001, "cnaes"), lake, datasets.ACTIVITIES)
+    assert load.load_dataset(spark, lake, "Cnaes").refined_rows > 0
+    assert risk.train_and_score(*_tables(spark, sf0001)).count() > 0
