@@ -58,6 +58,10 @@ class Scratch:
         self._stored[id(stored)] = path
         return stored
 
+    def path(self, table: DataFrame) -> str:
+        """The folder of a table this object wrote."""
+        return self._stored[id(table)]
+
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:
             path = self._stored.pop(id(table), None)
