@@ -27,10 +27,16 @@ MOST_GRAMS = 50_000
 LONGEST_GRAM = 5
 #: Words whose evidence decides at most; a long text is not surer than that.
 EVIDENCE = 20
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 FOLDS = 3
 
 
+def words_with_letters(text: str) -> list[str]:
+    """Runs of letters and numerals like ½ or ²; none if there is no letter at all."""
+    found = LETTERS.findall(text.lower())
+    return found if any(map(str.isalpha, found)) or any(c.isalpha() for w in found for c in w) else []
+
+
 def _grams(word: str, n: int) -> list[str]:
     padded = f" {word} " if n > 1 else word
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
@@ -85,7 +91,7 @@ class Predictor:
         self.rows = self.model.rows if self.model else np.zeros((0, 0))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        words = [LETTERS.findall(t.lower()) if t else [] for t in texts]
+        words = [words_with_letters(t) if t else [] for t in texts]
         if not self.model:
             return [(UNKNOWN, 0.0)] * len(texts)
         if len(self.places) > len(self.model.words) + REMEMBERED:
@@ -118,7 +124,7 @@ def predict_language(text: str | Column, model: Model | None) -> Column:
         predictor = Predictor(model)
         for batch in batches:
             texts = [t if isinstance(t, str) else None for t in batch]
-            found = [x for a, b in portions(texts) for x in predictor.predict(texts[a:b])]
+            found = [x for a, b in portions(texts, 1_000_000) for x in predictor.predict(texts[a:b])]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return F.pandas_udf(run, "lang_pred string, score double")(text)

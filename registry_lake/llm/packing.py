@@ -12,9 +12,11 @@ from __future__ import annotations
 import zlib
 from collections import deque
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from registry_lake.llm.tokens import encoded, tokenizer_file
 
@@ -22,12 +24,13 @@ CONTEXT = 2048
 SMALLEST_TIER = 256
 END_OF_DOCUMENT = 1
 #: Tokens packed together; bounds a task's memory.
-BUFFER = 1 << 22
+BUFFER = 1 << 20
 #: Tokens of one optimiser step.
 STEP = 1 << 17
 
-SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-          "offset long, context int, step_group long")
+SCHEMA = pa.schema({
+    "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64(),
+    "sequence_id": pa.int64(), "offset": pa.int64(), "context": pa.int32(), "step_group": pa.int64(), "ids": pa.binary()})
 
 
 class Tiers:
@@ -132,11 +135,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT,
             groups += max(dealt, default=-1) + 1
             waiting = {p[0] for held in tiers.waiting.values() for p in held}
             docs_held = {k: v for k, v in docs_held.items() if k in waiting}
-            found = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
-            return found.astype({"doc_id": "Int64"})
+            columns = zip(*rows) if rows else [()] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
         for key, (doc_id, ids) in enumerate(encoded(batches, tokenizer, end)):
-            docs_held[key] = None if pd.isna(doc_id) else int(doc_id), ids
+            docs_held[key] = doc_id, ids
             count = len(ids) // 4
             for start in range(0, count, CONTEXT):
                 tiers.add(key, start, min(CONTEXT, count - start))
@@ -144,8 +147,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT,
                 yield flush(False)
         yield flush(True)
 
-    schema = SCHEMA + ", ids binary" * with_ids
-    return docs.select("doc_id", "text").mapInPandas(pack, schema)
+    schema = SCHEMA if with_ids else SCHEMA.remove(SCHEMA.get_field_index("ids"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, from_arrow_schema(schema))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -21,25 +21,31 @@ import re
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from registry_lake.llm.words import portions
+from registry_lake.llm.words import spans
 from registry_lake.session import Scratch, workspace
 
 MAGIC = b"TOKBITS1"
 BLOCK = 4096
-VOCABULARY = 50_257
 END_OF_DOCUMENT = 2
 #: Ids in one file, after which a task begins another.
 FILE_IDS = 1 << 27
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 1_500_000
+#: Distinct parts after which a task forgets those it has not met since the last
+#: time; parts encoded together; characters of a piece.
+REMEMBERED = 100_000
+LINES = 500
+PIECE = 1 << 18
+#: A place between letters or digits at which a part begins in any text.
+BETWEEN = re.compile(r"(?<=[^\W_])(?= [^\W_]|[、。，！？])").search
 #: Texts of Latin letters, plain digits and common marks, and how byte-level BPE
 #: cuts them before it merges within the parts.
 LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
@@ -53,32 +59,71 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 class Encoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers. Merges never
-    cross the parts of a text, so each distinct part of Latin texts is encoded
-    once; other texts are encoded as they are."""
+    """Ids of whole texts as little-endian unsigned 32-bit integers, as the library
+    gives them. Merges never cross the parts of a text, so each distinct part of
+    Latin texts is encoded once while it is remembered; other texts, and those that
+    name a special token, are encoded as they are.
+
+    Memory stays bounded: long texts are encoded piece by piece, and the parts
+    remembered are those of the last two spans of ``REMEMBERED`` parts."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.vocabulary = self.tokenizer.get_vocab_size()
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
+        self.bytes = np.zeros(self.vocabulary, np.int64)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.bytes[i] = len(token)  # one character stands for one byte
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _new_parts(self, parts: list[str]):
+        """Ids of parts without white space at their end. Many are encoded as the
+        lines of one text; the bytes that its ids stand for tell them apart."""
+        for a in range(0, len(parts), LINES):
+            lines = parts[a:a + LINES]
+            ids = np.frombuffer(self._ids(["\n".join(lines)])[0], "<u4")
+            ends = np.cumsum([len(x.encode()) + 1 for x in lines]) - 1
+            last = np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1
+            data, first = ids.tobytes(), 0
+            for line, stop in zip(lines, (4 * last).tolist()):
+                yield line, data[first:stop]
+                first = stop + 4  # after the line feed
+
+    def _learn(self, distinct: set[str]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.before, self.known = self.known, {}
+        new = distinct.difference(self.known)
+        again = new.intersection(self.before)
+        self.known.update((x, self.before[x]) for x in again)
+        spaces = [x for x in new if x[-1].isspace()]
+        self.known.update(zip(spaces, self._ids(spaces)))
+        self.known.update(self._new_parts(list(new.difference(again, spaces))))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        texts = [t or "" for t in texts]
-        parts = [PARTS(t) if LATIN_TEXT(t) else None for t in texts]
-        others = iter(self._ids([t for t, p in zip(texts, parts) if p is None]))
-        distinct = set().union(*filter(None, parts))
-        new = list(distinct.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(distinct)
-        self.known.update(zip(new, self._ids(new)))
-        return [next(others) if x is None else b"".join(map(self.known.__getitem__, x)) for x in parts]
+        cut = [list(cuts(t or "")) for t in texts]
+        pieces = [p for x in cut for p in x]
+        parts = [PARTS(t) if LATIN_TEXT(t) and not self.special(t) else None for t in pieces]
+        self._learn(set().union(*filter(None, parts)))
+        found = (self._ids([t])[0] if x is None else b"".join(map(self.known.__getitem__, x)) for t, x in zip(pieces, parts))
+        return [b"".join(islice(found, len(x))) for x in cut]
+
+
+def cuts(text: str):
+    """The pieces of a text: a long one is cut every ``PIECE`` characters or later,
+    before a space or a mark between words, which does not change its ids."""
+    first = 0
+    while len(text) - first > PIECE and (place := BETWEEN(text, first + PIECE)):
+        yield text[first:place.start()]
+        first = place.start()
+    yield text[first:]
 
 
 @lru_cache(1)
@@ -87,16 +132,15 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encoded(batches, path: str, end: int, columns: tuple[str, ...] = ("doc_id",)):
-    """For pandas batches with ``text``: tuples of the named columns and the
-    text's ids with ``end`` appended, a few megabytes of text at a time."""
+def encoded(batches, path: str, end: int):
+    """For Arrow batches of ``doc_id`` and ``text``: each document's number and its
+    ids with ``end`` appended, about a megabyte of text at a time."""
     last = np.array([end], "<u4").tobytes()
     for batch in batches:
-        texts = [t if isinstance(t, str) else None for t in batch["text"]]
-        rows = list(zip(*(batch[c] for c in columns)))
-        for a, b in portions(texts):
-            for row, ids in zip(rows[a:b], encoder(path).encode(texts[a:b])):
-                yield *row, ids + last
+        doc_ids, column = batch.column("doc_id").to_pylist(), batch.column("text")
+        for a, b in spans(column):
+            for doc_id, ids in zip(doc_ids[a:b], encoder(path).encode(column[a:b].to_pylist())):
+                yield doc_id, ids + last
 
 
 def bits_for(vocabulary: int) -> int:
@@ -104,7 +148,9 @@ def bits_for(vocabulary: int) -> int:
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
-    """``ids`` in ``width`` bits each, lowest bits first."""
+    """``ids`` in ``width`` bits each, lowest bits first. An id that needs more is an error."""
+    if len(ids) and int(ids.max()) >> width:
+        raise ValueError(f"id {ids.max()} does not fit {width} bits")
     if width in (8, 16, 32):
         return ids.astype(f"<u{width // 8}").tobytes()
     bits = (ids.astype("<u4")[:, None] >> np.arange(width, dtype="<u4")) & 1
@@ -200,7 +246,7 @@ def open_store(folder: str):
     return fs.FileSystem.from_uri(folder)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, vocabulary: int = VOCABULARY,
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, vocabulary: int | None = None,
                       end: int = END_OF_DOCUMENT) -> DataFrame:
     """Write ``doc_id`` and ``text`` of ``docs`` to token files in ``folder``,
     in ascending order of ``doc_id`` over all files, and return the files:
@@ -209,8 +255,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, vocabulary:
     The returned table names the files of successful tasks only; what a lost
     task wrote is never read. A null text is an empty document. A null
     ``doc_id`` comes first; rows with equal ``doc_id`` are separate documents
-    in the order of their texts' hashes. An empty table gives no files."""
-    width = bits_for(vocabulary)
+    in the order of their texts' hashes. An empty table gives no files. Ids have the
+    width of the tokenizer's vocabulary, or of a larger ``vocabulary`` if given."""
+    names, types = ["path", "part", "seq", "n_docs", "n_tokens"], [pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    width = bits_for(vocabulary or encoder(tokenizer).vocabulary)
 
     def write(batches):
         store, root = open_store(folder)
@@ -221,7 +269,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, vocabulary:
             if writer is None:
                 name = f"{part:08d}-{len(done):04d}-{task}.tok"
                 writer = TokenFileWriter(store.open_output_stream(f"{root}/{name}"), width)
-            writer.add(NULL_ID if pd.isna(doc_id) else int(doc_id), np.frombuffer(ids, "<u4"))
+            writer.add(NULL_ID if doc_id is None else doc_id, np.frombuffer(ids, "<u4"))
             if writer.starts[-1] >= FILE_IDS:
                 writer.close()
                 done.append((f"{folder}/{name}", part, len(done), len(writer.doc_ids), writer.starts[-1]))
@@ -229,11 +277,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, vocabulary:
         if writer is not None:
             writer.close()
             done.append((f"{folder}/{name}", part, len(done), len(writer.doc_ids), writer.starts[-1]))
-        yield pd.DataFrame(done, columns=["path", "part", "seq", "n_docs", "n_tokens"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done) if done else [()] * 5, types)], names)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie")) \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
-    files = Scratch(docs.sparkSession, "token-files").store(ordered.mapInPandas(
+    files = Scratch(docs.sparkSession, "token-files").store(ordered.mapInArrow(
         write, "path string, part int, seq int, n_docs long, n_tokens long"))
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"), "n_docs", "n_tokens")

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,11 @@ def portions(texts, most: int = 4_000_000):
             first, size = i, len(text or "")
     if first < len(texts):
         yield first, len(texts)
+
+
+def spans(texts, most: int = 1 << 20):
+    """Slices (first, last) of an Arrow column of texts with about ``most`` bytes
+    each, or one longer text."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
+    return [(a, b) for a, b in zip(edges, edges[1:]) if a < b]

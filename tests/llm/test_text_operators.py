@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from registry_lake.llm import language, maxent, mixing, outliers, packing, samples, simhash, tokens, toxicity
 from registry_lake.session import workspace
@@ -92,12 +93,21 @@ def test_bit_packing_round_trip(width):
     assert (tokens.unpack(packed, width, 1003) == ids).all()
 
 
-def test_encoder_equals_the_library():
+def test_encoder_equals_the_library(monkeypatch):
     rng, marks = random.Random(5), "ab 'st1\n\t  .,é²¿’\x1c\x85\xa0жvrel中"
     texts = ["".join(rng.choices(marks, k=rng.randint(0, 40))) for _ in range(5000)]
-    encoder = tokens.encoder(tokens.tokenizer_file())
-    want = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode(texts) == want
+    texts += ["a <|endoftext|> b", " ".join(texts), "река 中文，" * 2000 + "end of it. " * 3000]
+    monkeypatch.setattr(tokens, "PIECE", 1000)
+    monkeypatch.setattr(tokens, "REMEMBERED", 100)
+    library = Tokenizer.from_file(tokens.tokenizer_file())
+    want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    encoder = tokens.Encoder(tokens.tokenizer_file())
+    assert encoder.encode(texts) == want and encoder.encode(texts[::-1]) == want[::-1]
+
+
+def test_ids_beyond_the_width_are_an_error():
+    with pytest.raises(ValueError):
+        tokens.pack(np.array([1, 70_000], "<u4"), 16)
 
 
 def true_ids(rows, end):
@@ -200,6 +210,12 @@ def test_language_of_held_out_documents(docs):
     assert {r["f"]["lang_pred"] for r in got if r["doc_id"] in (400, 401, 402)} == {"und"}
 
 
+def test_numerals_are_no_letters():
+    model = language.Model(["the house", "le chat"], ["en", "fr"])
+    assert [x for x, _ in language.Predictor(model).predict(["10 ½ ²", "½a"])][0] == "und"
+    assert language.words_with_letters("½a 3") == ["½a"]
+
+
 def test_rare_languages_are_learnt_from_large_tables(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_ROWS", 20)
     rows = [(i, "the house of the river", "en") for i in range(2000)] + [(5000 + i, "το σπίτι και το ποτάμι", "el") for i in range(3)]
