@@ -7,6 +7,7 @@ before the next reads it, so a stage can be run again by itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registry_lake.llm import language, mixing, packing, simhash, toxicity
 from registry_lake.llm.tokens import tokenizer_file
@@ -15,8 +16,12 @@ from registry_lake.session import Scratch
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language is recognised: without a letter, or
-    with no language likelier than all others together."""
-    found = language.predict_language("text", language.train(docs))
+    with no language likelier than all others together. All stay if no document
+    names its language, as nothing can then be learnt."""
+    model = language.train(docs)
+    if model is None:
+        return docs
+    found = language.predict_language("text", model)
     return docs.where((found["lang_pred"] != language.UNKNOWN) & (found["score"] >= 0.5))
 
 
@@ -28,11 +33,13 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest number of each near-duplicate group;
-    of repeated rows with that number one stays, and a document without a number
-    goes."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each near-duplicate group, chosen by a hash of number
+    and text, so documents without a number and different texts that share one
+    stay too."""
+    rows = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows.select(F.col("row_hash").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_hash")).distinct()
+    return rows.join(first, "row_hash", "left_semi").dropDuplicates(["row_hash", "doc_id"]).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
