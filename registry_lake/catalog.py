@@ -22,6 +22,8 @@ QUALIFICATIONS = "qualificacoes"
 LISTING_PAGES = "listing_pages"
 LAKE_FILES = "lake_files"
 RAW_HISTORY = "raw_history"
+TAX_DEBTS = "divida_ativa"
+REVIEWED_PARTNERS = "socios_revisados"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

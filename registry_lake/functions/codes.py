@@ -90,3 +90,8 @@ def decode_flag(
     if default is None:
         return label
     return F.coalesce(label, F.lit(default))
+
+
+def label_code(col: Column | str, mapping: Mapping) -> Column:
+    """The code, as text, that a decoded label stands for; NULL for any other text."""
+    return _label_map({label: str(code) for code, label in mapping.items()})[F.col(col) if isinstance(col, str) else col]

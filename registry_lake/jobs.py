@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from registry_lake.plans import (
     companies,
+    debts,
     establishments,
     history,
     identity,
@@ -44,6 +45,7 @@ JOBS = {
         ingestion.unreadable_staged_archives, ingestion.parse_raw_csv_lines, networks.ownership_groups,
         networks.ultimate_owners, networks.business_networks, networks.approx_distinct_partners_by_state,
         companies.approx_capital_quantiles, establishments.approx_top_activities,
+        debts.debt_status_at_registration, debts.tax_debt_by_ownership_group,
         identity.partner_identity_resolution, risk.closure_risk_scores,
     )
 }

@@ -83,19 +83,19 @@ RECORD_OPTIONS = {"sep": ";", "quote": '"', "escape": '"',
                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-#: Whole records as one column: a separator that text does not hold, no quotes.
-LINE_OPTIONS = {"encoding": "ISO-8859-1", "sep": "\u0001", "quote": "", "escape": "", "emptyValue": "",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
-def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Records of raw-zone text as they stand, in column ``line``."""
-    return spark.read.options(**LINE_OPTIONS).schema("line string").csv(paths)
+def scan_lines(spark: SparkSession, paths: str | Sequence[str], *columns: F.Column) -> DataFrame:
+    """Records of raw-zone text byte for byte, in column ``line``, after ``columns`` (of
+    the files' ``_metadata``, for example). Only LF and CR LF end a record, so a lone
+    CR and any other character stay in it. Files are split over tasks."""
+    lines = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(paths)
+    text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    return lines.select(*columns, F.regexp_replace(text, "\r\\z", "").alias("line"))
 
 
 def sink_lines(lines: DataFrame, path: str) -> None:
-    """Store the records in column ``line`` unchanged, replacing ``path``."""
-    lines.select("line").write.mode("overwrite").options(**LINE_OPTIONS).csv(path)
+    """Store the records in column ``line`` byte for byte, each ended by LF, replacing
+    ``path``. A character that ISO-8859-1 lacks is an error."""
+    lines.select(F.encode("line", "ISO-8859-1").cast("string")).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def sink_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "estabelecimentos", "empresas", "socios", "simples", "cnaes", "motivos", "municipios",
-    "naturezas", "paises", "qualificacoes", "listing_pages", "lake_files", "raw_history",
+    "naturezas", "paises", "qualificacoes", "listing_pages", "lake_files", "divida_ativa", "socios_revisados", "raw_history",
 )
 
 
