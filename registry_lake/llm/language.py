@@ -10,12 +10,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.samples import bounded_sample, fold
-from registry_lake.llm.words import portions
+from registry_lake.llm.words import by_batch, spans
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -120,14 +120,17 @@ def train(docs: DataFrame) -> Model | None:
 def predict_language(text: str | Column, model: Model | None) -> Column:
     """A struct of ``lang_pred`` and ``score`` (0 to 1) for the whole text; ``und`` and
     0 for null texts, texts without a letter, and without a model."""
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predictor = Predictor(model)
-        for batch in batches:
-            texts = [t if isinstance(t, str) else None for t in batch]
-            found = [x for a, b in portions(texts, 1_000_000) for x in predictor.predict(texts[a:b])]
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return F.pandas_udf(run, "lang_pred string, score double")(text)
+        def found(texts):
+            rows = [x for a, b in spans(texts) for x in predictor.predict(texts[a:b].to_pylist())]
+            langs, scores = zip(*rows) if rows else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+        return by_batch(found, batches)
+
+    return F.arrow_udf(run, "lang_pred string, score double")(text)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from registry_lake.llm.words import spans
+from registry_lake.llm.words import by_batch, spans
 
 #: Marks before the prefix, the suffix and the middle.
 MARKS = (b"<P>", b"<S>", b"<M>")
@@ -89,12 +89,12 @@ def restored(output: bytes, form: str) -> bytes:
 def _by_spans(column: str, make):
     """A function for ``mapInArrow`` that gives ``make`` a few texts at a time: it
     gets the batch's rows and the texts of ``column`` as bytes."""
-    def run(batches):
-        for batch in batches:
-            texts = batch.column(column)
-            for a, b in spans(texts):
-                yield make(batch.slice(a, b - a), [t or b"" for t in texts[a:b].cast(pa.binary()).to_pylist()])
-    return run
+    def parts(batch):
+        texts = batch.column(column)
+        for a, b in spans(texts):
+            yield make(batch.slice(a, b - a), [t or b"" for t in texts[a:b].cast(pa.binary()).to_pylist()])
+
+    return lambda batches: by_batch(parts, batches)
 
 
 def fill_in_middle(docs: DataFrame, seed: int = SEED) -> DataFrame:

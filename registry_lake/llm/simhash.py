@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.groups import joined
-from registry_lake.llm.words import lower_ascii, portions, words_of
+from registry_lake.llm.words import by_batch, lower_ascii, spans, words_of
 from registry_lake.operators.graph import connected_components
 from registry_lake.session import Scratch
 
@@ -51,14 +52,14 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit integer."""
-    def compute(batches):
-        for batch in batches:
-            texts = [t if isinstance(t, str) else None for t in batch["text"]]
-            for a, b in portions(texts):
-                fps = np.array([fingerprint(t, shingle) for t in texts[a:b]], np.uint64).view(np.int64)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].astype("Int64").array, "fp": fps})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(compute, "doc_id long, fp long")
+    def compute(batch):
+        texts = batch.column("text")
+        for a, b in spans(texts):
+            fps = np.array([fingerprint(t, shingle) for t in texts[a:b].to_pylist()], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(fps)], ["doc_id", "fp"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: by_batch(compute, batches), "doc_id long, fp long")
 
 
 def covering_masks(radius: int, level: int = 0) -> list[int]:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from registry_lake.llm.words import spans
+from registry_lake.llm.words import by_batch, spans
 from registry_lake.session import Scratch, workspace
 
 MAGIC = b"TOKBITS1"
@@ -41,7 +41,7 @@ END_OF_DOCUMENT = 2
 FILE_IDS = 1 << 27
 #: Distinct parts after which a task forgets those it has not met since the last
 #: time; parts encoded together; characters of a piece.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 LINES = 500
 PIECE = 1 << 18
 #: A place between letters or digits at which a part begins in any text.
@@ -77,6 +77,9 @@ class Encoder:
         self.bytes = np.zeros(self.vocabulary, np.int64)
         for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.bytes[i] = len(token)  # one character stands for one byte
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
@@ -136,12 +139,16 @@ def encoded(batches, path: str, end: int):
     """For Arrow batches of ``doc_id`` and ``text``: each document's number and its
     ids with ``end`` appended, about a megabyte of text at a time."""
     last = np.array([end], "<u4").tobytes()
-    for batch in batches:
-        doc_ids, column = batch.column("doc_id").to_pylist(), batch.column("text")
+
+    def ids_of(batch):
+        doc_ids, column = batch.column("doc_id"), batch.column("text")
         for a, b in spans(column):
-            for doc_id, ids in zip(doc_ids[a:b], encoder(path).encode(column[a:b].to_pylist())):
+            for doc_id, ids in zip(doc_ids[a:b].to_pylist(), encoder(path).encode(column[a:b].to_pylist())):
                 yield doc_id, ids + last
 
+    yield from by_batch(ids_of, batches)
+    encoder(path).forget()  # a worker process outlives its tasks
+
 
 def bits_for(vocabulary: int) -> int:
     return max(1, int(vocabulary - 1).bit_length())

@@ -8,15 +8,16 @@ through thresholds calibrated on labelled documents that trained neither.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.llm.samples import bounded_keys, bounded_sample, fold
-from registry_lake.llm.words import lower_ascii, words_of
+from registry_lake.llm.words import by_batch, lower_ascii, spans, words_of
 
 #: Bounds of the sample of each class that trains the dictionaries.
 SAMPLE_ROWS = 6_000
@@ -131,10 +132,14 @@ def train(labelled: DataFrame) -> Model | None:
 def toxicity(text: str | Column, model: Model | None) -> Column:
     """Score of the whole text, 0 to 1; null and empty texts are scored like a text
     without toxic windows. Without a model scores are 0."""
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(t if isinstance(t, str) else None) if model else 0.0 for t in texts], dtype=float)
+    def scores(texts):
+        found = [model.score(t) if model else 0.0 for a, b in spans(texts) for t in texts[a:b].to_pylist()]
+        yield pa.array(found, pa.float64())
 
-    return F.pandas_udf(run, "double")(text)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return by_batch(scores, batches)
+
+    return F.arrow_udf(run, "double")(text)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

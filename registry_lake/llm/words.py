@@ -7,6 +7,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +54,13 @@ def spans(texts, most: int = 1 << 20):
     size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
     edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
     return [(a, b) for a, b in zip(edges, edges[1:]) if a < b]
+
+
+def by_batch(process, batches):
+    """All that ``process`` yields for each Arrow batch. A worker process outlives its
+    tasks, so memory that Arrow no longer needs goes back to the system each time."""
+    for found in map(process, batches):
+        yield from found
+        del found
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
