@@ -8,7 +8,7 @@ from registry_lake.plans import (
     debts,
     establishments,
     history,
-    identity,
+    matching,
     indicators,
     ingestion,
     networks,
@@ -46,6 +46,6 @@ JOBS = {
         networks.ultimate_owners, networks.business_networks, networks.approx_distinct_partners_by_state,
         companies.approx_capital_quantiles, establishments.approx_top_activities,
         debts.debt_status_at_registration, debts.tax_debt_by_ownership_group,
-        identity.partner_identity_resolution, risk.closure_risk_scores,
+        matching.partner_identity_resolution, matching.reviewed_partner_matching, risk.closure_risk_scores,
     )
 }

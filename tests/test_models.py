@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from registry_lake.catalog import read_table
-from registry_lake.plans import datasets, identity, load, risk
+from registry_lake.plans import datasets, identity, load, matching, risk
 
 
 def test_identity_resolution_links_variants_only(spark):
@@ -56,3 +56,27 @@ def test_closure_risk_works_after_a_load(spark, sf0001, tmp_path):
     load.land_raw(read_table(spark, sf0001, "cnaes"), lake, datasets.ACTIVITIES)
     assert load.load_dataset(spark, lake, "Cnaes").refined_rows > 0
     assert risk.train_and_score(*_tables(spark, sf0001)).count() > 0
+
+
+def test_learned_matching_meets_its_targets_on_records_kept_apart(spark, sf01, tmp_path):
+    found = matching.reviewed_partner_matching(spark, sf01, str(tmp_path))
+    measured = read_table(spark, sf01, "socios_revisados").where("uso = 'medida'").toPandas().set_index("revisao_id")["pessoa"]
+    person = found.toPandas().set_index("revisao_id")["person_id"]
+    assert sorted(person.index) == sorted(measured.index)
+    pairs = lambda groups: sum(n * (n - 1) // 2 for n in groups.value_counts())
+    both = pairs((person.astype(str) + " " + measured.reindex(person.index).astype(str)))
+    precision, recall = both / pairs(person), both / pairs(measured)
+    assert precision >= 0.95 and recall >= 0.85
+    stored = spark.read.parquet(f"{tmp_path}/quality").first()
+    assert abs(stored["precision"] - precision) + abs(stored["recall"] - recall) < 1e-9 and stored["pairs"] == pairs(measured)
+
+
+def test_matching_of_odd_partner_records(spark, odd_dir, tmp_path):
+    reviewed = read_table(spark, odd_dir, "socios_revisados")
+    model = matching.learn(reviewed.where("uso = 'treino'"), f"{tmp_path}/model")
+    nulls = spark.createDataFrame([(-1, None, None, None, None), (-2, "", None, "", "x")],
+                                  "revisao_id long, cnpj_basico string, nome_do_socio_ou_razao_social string, cnpj_ou_cpf_do_socio string, faixa_etaria string")
+    records = reviewed.select(nulls.columns).unionByName(nulls)
+    found = matching.match(records, model)
+    assert found.count() == records.count() and found.where("person_id is null").count() == 0
+    assert matching.match(records.limit(0), model).count() == 0
