@@ -40,8 +40,9 @@ END_OF_DOCUMENT = 2
 #: Ids in one file, after which a task begins another.
 FILE_IDS = 1 << 27
 #: Distinct parts after which a task forgets those it has not met since the last
-#: time; parts encoded together; characters of a piece.
-REMEMBERED = 200_000
+#: time; bytes of text held at once; parts encoded together; characters of a piece.
+REMEMBERED = 300_000
+PORTION = 1 << 22
 LINES = 500
 PIECE = 1 << 18
 #: A place between letters or digits at which a part begins in any text.
@@ -77,9 +78,6 @@ class Encoder:
         self.bytes = np.zeros(self.vocabulary, np.int64)
         for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.bytes[i] = len(token)  # one character stands for one byte
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
@@ -137,17 +135,16 @@ def encoder(path: str) -> Encoder:
 
 def encoded(batches, path: str, end: int):
     """For Arrow batches of ``doc_id`` and ``text``: each document's number and its
-    ids with ``end`` appended, about a megabyte of text at a time."""
+    ids with ``end`` appended, a few megabytes of text at a time."""
     last = np.array([end], "<u4").tobytes()
 
     def ids_of(batch):
         doc_ids, column = batch.column("doc_id"), batch.column("text")
-        for a, b in spans(column):
+        for a, b in spans(column, PORTION):
             for doc_id, ids in zip(doc_ids[a:b].to_pylist(), encoder(path).encode(column[a:b].to_pylist())):
                 yield doc_id, ids + last
 
-    yield from by_batch(ids_of, batches)
-    encoder(path).forget()  # a worker process outlives its tasks
+    return by_batch(ids_of, batches)
 
 
 def bits_for(vocabulary: int) -> int:
