@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from registry_lake.llm.tokens import encoded, tokenizer_file
+from registry_lake.llm.tokens import REMEMBERED, encoded, tokenizer_file
 
 CONTEXT = 2048
 SMALLEST_TIER = 256
@@ -103,12 +103,14 @@ def step_groups(sequences: list, step: int = STEP) -> list[int]:
     return found
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT, with_ids: bool = False,
+                   remembered: int = REMEMBERED) -> DataFrame:
     """Pack ``doc_id`` and ``text`` of ``docs``; one row per piece of a document:
     its place in the document (``start``, ``length``, of ``doc_tokens`` with the
     end id) and in its sequence (``sequence_id``, ``offset``), the sequence's
     ``context`` and ``step_group``, and with ``with_ids`` the ids themselves as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. With fewer words ``remembered`` a task
+    takes less memory and more time, for the same result.
 
     Each id lies in exactly one piece. Sequences are full, so none is padded.
     Every input task packs its own documents and no text is shuffled. A null
@@ -138,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT,
             columns = zip(*rows) if rows else [()] * len(schema)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
-        for key, (doc_id, ids) in enumerate(encoded(batches, tokenizer, end)):
+        for key, (doc_id, ids) in enumerate(encoded(batches, tokenizer, end, remembered)):
             docs_held[key] = doc_id, ids
             count = len(ids) // 4
             for start in range(0, count, CONTEXT):

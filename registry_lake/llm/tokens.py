@@ -20,7 +20,6 @@ import os
 import re
 import zlib
 from array import array
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from registry_lake.llm.words import by_batch, spans
+from registry_lake.llm.words import by_batch, kept, spans
 from registry_lake.session import Scratch, workspace
 
 MAGIC = b"TOKBITS1"
@@ -66,9 +65,9 @@ class Encoder:
     name a special token, are encoded as they are.
 
     Memory stays bounded: long texts are encoded piece by piece, and the parts
-    remembered are those of the last two spans of ``REMEMBERED`` parts."""
+    remembered are those of the last two spans of ``remembered`` parts."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -78,6 +77,7 @@ class Encoder:
         self.bytes = np.zeros(self.vocabulary, np.int64)
         for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.bytes[i] = len(token)  # one character stands for one byte
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
@@ -99,7 +99,7 @@ class Encoder:
                 first = stop + 4  # after the line feed
 
     def _learn(self, distinct: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.before, self.known = self.known, {}
         new = distinct.difference(self.known)
         again = new.intersection(self.before)
@@ -127,13 +127,12 @@ def cuts(text: str):
     yield text[first:]
 
 
-@lru_cache(1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(path)
+    return kept((path, remembered), lambda: Encoder(path, remembered))
 
 
-def encoded(batches, path: str, end: int):
+def encoded(batches, path: str, end: int, remembered: int = REMEMBERED):
     """For Arrow batches of ``doc_id`` and ``text``: each document's number and its
     ids with ``end`` appended, a few megabytes of text at a time."""
     last = np.array([end], "<u4").tobytes()
@@ -141,10 +140,10 @@ def encoded(batches, path: str, end: int):
     def ids_of(batch):
         doc_ids, column = batch.column("doc_id"), batch.column("text")
         for a, b in spans(column, PORTION):
-            for doc_id, ids in zip(doc_ids[a:b].to_pylist(), encoder(path).encode(column[a:b].to_pylist())):
+            for doc_id, ids in zip(doc_ids[a:b].to_pylist(), encoder(path, remembered).encode(column[a:b].to_pylist())):
                 yield doc_id, ids + last
 
-    return by_batch(ids_of, batches)
+    return by_batch(ids_of, batches, keeps=(path, remembered))
 
 
 def bits_for(vocabulary: int) -> int:

@@ -56,11 +56,32 @@ def spans(texts, most: int = 1 << 20):
     return [(a, b) for a, b in zip(edges, edges[1:]) if a < b]
 
 
-def by_batch(process, batches):
+#: What this worker process keeps for its next tasks.
+KEPT: dict = {}
+
+
+def kept(key, make):
+    """``make()``, kept in this worker process under ``key`` until a task that does not
+    name it in ``by_batch`` begins."""
+    if key not in KEPT:
+        KEPT[key] = make()
+    return KEPT[key]
+
+
+def _give_back() -> None:
+    """Memory that is free already goes back to the system, Arrow's and that of other code."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def by_batch(process, batches, keeps=None):
     """All that ``process`` yields for each Arrow batch. A worker process outlives its
-    tasks, so memory that Arrow no longer needs goes back to the system each time."""
+    tasks and goes on to other operators, so what those kept is dropped, but for
+    ``keeps``, and memory no longer needed goes back to the system each time."""
+    for key in KEPT.keys() - {keeps}:
+        del KEPT[key]
+    _give_back()
     for found in map(process, batches):
         yield from found
         del found
-        pa.default_memory_pool().release_unused()
-    pa.default_memory_pool().release_unused()
+        _give_back()
