@@ -13,6 +13,10 @@ from registry_lake.llm import language, mixing, packing, simhash, toxicity
 from registry_lake.llm.tokens import tokenizer_file
 from registry_lake.session import Scratch
 
+#: Words whose ids a packing task remembers. Fewer than packing alone would, as the
+#: stages before leave less memory.
+REMEMBERED = 50_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language is recognised: without a letter, or
@@ -49,7 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences with their token ids, one row per piece of a document."""
-    return packing.pack_documents(docs, tokenizer_file(), with_ids=True)
+    return packing.pack_documents(docs, tokenizer_file(), with_ids=True, remembered=REMEMBERED)
 
 
 STAGES = [
