@@ -39,7 +39,7 @@ JOBS = {
         quality.late_landings, quality.invalid_check_digits, quality.quarantine_invalid_establishments,
         quality.orphan_references, establishments.head_office_anomalies, history.partner_changes,
         history.active_companies_by_month, history.field_changes_by_release, indicators.municipality_indicators,
-        ingestion.release_manifest, ingestion.raw_width_profile, ingestion.staged_release_diff,
+        ingestion.dataset_archives, ingestion.release_manifest, ingestion.raw_width_profile, ingestion.staged_release_diff,
         ingestion.parse_publication_listing, ingestion.extract_archive_links, ingestion.raw_zone_inventory,
         ingestion.shard_freshness, ingestion.shards_to_fetch, ingestion.unzip_staged_archives,
         ingestion.unreadable_staged_archives, ingestion.parse_raw_csv_lines, networks.ownership_groups,
