@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from registry_lake.operators.rename import rename_positional, select_alias
 from registry_lake.plans.datasets import ALL, LARGE, DatasetSpec, spec as dataset_spec
 from registry_lake.sources.csv import prefix_glob, scan_csv_delimited, scan_exact_width, sink_raw_csv
+from registry_lake.sources.parquet import sink_parquet_overwrite, stored_calendar
 
 log = logging.getLogger(__name__)
 
@@ -110,23 +111,24 @@ def stored_rows(spark: SparkSession, path: str) -> int:
 
 
 def load_dataset(spark: SparkSession, lake: Lake, dataset: str | DatasetSpec,
-                 compat: bool = False, lineage_from_files: bool = False) -> LoadResult:
+                 compat: bool = False, lineage_from_files: bool = False, rebase: str | None = None) -> LoadResult:
     """Load one dataset: write trusted, then refined, replacing both tables.
 
     Raw rows are counted as the scan for trusted reads them; the rows of both
     stored tables, known from their Parquet footers, must agree with them.
+    ``rebase`` is the calendar of stored dates (``CORRECTED`` or ``LEGACY``).
     """
     spec = dataset_spec(dataset) if isinstance(dataset, str) else dataset
     read = Observation()
     raw = scan_raw(spark, lake, spec, compat, lineage_from_files).observe(read, F.count(F.lit(1)).alias("rows"))
     trusted_df = spec.convert(raw, compat) if spec.convert_before_trusted else raw
     trusted_path = lake.path("trusted", spec.name)
-    trusted_df.write.mode("overwrite").parquet(trusted_path)
+    sink_parquet_overwrite(trusted_df, trusted_path, rebase)
 
     stored = spark.read.parquet(trusted_path)
     refined_df = stored if spec.convert_before_trusted else spec.convert(stored, compat)
     refined_path = lake.path("refined", spec.name)
-    refined_df.write.mode("overwrite").parquet(refined_path)
+    sink_parquet_overwrite(refined_df, refined_path, rebase)
 
     counts = read.get["rows"], stored_rows(spark, trusted_path), stored_rows(spark, refined_path)
     if len(set(counts)) > 1:
@@ -146,12 +148,13 @@ REPORT_SCHEMA = StructType([
 
 
 def full_load(spark: SparkSession, lake: Lake, datasets=None, compat: bool = False,
-              parallel: int = 4) -> DataFrame:
+              parallel: int = 4, rebase: str | None = None) -> DataFrame:
     """Load every dataset; a failure of one does not stop the others.
 
     Returns one row per dataset: ``dataset``, ``status`` (succeeded or
     failed) and ``rows`` (refined rows written, NULL when failed). The loads
-    are independent Spark jobs and run concurrently in one session.
+    are independent Spark jobs and run concurrently in one session, with one
+    calendar of stored dates (``rebase``).
     """
     specs = [dataset_spec(d) if isinstance(d, str) else d for d in (datasets or ALL)]
 
@@ -163,7 +166,7 @@ def full_load(spark: SparkSession, lake: Lake, datasets=None, compat: bool = Fal
             log.exception("loading %s failed", spec.name)
             return (spec.name, "failed", None)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    with stored_calendar(spark, rebase), ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         report = list(pool.map(run, specs))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

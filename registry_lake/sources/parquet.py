@@ -4,35 +4,38 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 REBASE_CONF = "spark.sql.parquet.datetimeRebaseModeInWrite"
 
 
 @contextmanager
-def _session_conf(spark, key: str, value: str | None):
-    if value is None:
+def stored_calendar(spark: SparkSession, rebase: str | None):
+    """Within it, dates before 1582-10-15 are stored as ``rebase`` says: ``CORRECTED``
+    (proleptic Gregorian, the default of current Spark and of other readers) or
+    ``LEGACY`` (the hybrid Julian calendar older Spark wrote). None changes nothing.
+
+    The setting is the session's: set it once around writes that run side by side."""
+    if rebase is None:
         yield
         return
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    old = spark.conf.get(REBASE_CONF, None)
+    spark.conf.set(REBASE_CONF, rebase)
     try:
         yield
     finally:
         if old is None:
-            spark.conf.unset(key)
+            spark.conf.unset(REBASE_CONF)
         else:
-            spark.conf.set(key, old)
+            spark.conf.set(REBASE_CONF, old)
 
 
 def sink_parquet_overwrite(df: DataFrame, path: str, rebase: str | None = None) -> None:
     """Replace the table at ``path`` (unpartitioned); reruns are idempotent.
 
-    ``rebase`` sets how dates before 1582-10-15 are stored: ``CORRECTED``
-    (proleptic Gregorian, the default of current Spark and of other
-    readers) or ``LEGACY`` (the hybrid Julian calendar older Spark wrote).
-    Either way such dates are written without error and read back."""
-    with _session_conf(df.sparkSession, REBASE_CONF, rebase):
+    ``rebase`` sets the calendar of stored dates, as in ``stored_calendar``.
+    Either way old dates are written without error and read back."""
+    with stored_calendar(df.sparkSession, rebase):
         df.write.mode("overwrite").parquet(path)
 
 

@@ -10,6 +10,7 @@ import re
 import zipfile
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,8 +18,10 @@ from registry_lake.catalog import read_table
 from registry_lake.operators.versions import Tables
 from registry_lake.plans import release
 from registry_lake.plans.datasets import ALL
+from registry_lake.plans.load import Lake, full_load
 from registry_lake.sources.archives import expand_archives, scan_archives
 from registry_lake.sources.csv import scan_lines, sink_lines
+from registry_lake.sources.parquet import REBASE_CONF
 
 URL = "https://files.example.org/2024-12/"
 
@@ -90,6 +93,28 @@ def test_a_failed_dataset_keeps_its_version_and_the_others_go_on(spark, tmp_path
     assert Tables(spark, str(tmp_path)).read("refined", "Simples").first()["opcao_pelo_simples"] == "Sim"
 
 
+def test_loads_side_by_side_store_dates_in_the_chosen_calendar(spark, tmp_path):
+    for name, text in {"Simples": '"1";"S";"15000101";"";"N";"";""\n', "Paises": '"1";"X"\n', "Cnaes": '"1";"X"\n'}.items():
+        (tmp_path / "raw" / name).mkdir(parents=True)
+        (tmp_path / "raw" / name / f"{name}.CSV").write_text(text)
+    pages = spark.createDataFrame([(1, URL, "<table></table>")], "page_id long, url string, html string")
+    before = spark.conf.get(REBASE_CONF)
+
+    def legacy(folder):
+        files = list(folder.rglob("part-*.parquet"))
+        assert files
+        return {b"org.apache.spark.legacyDateTime" in pq.read_metadata(f).metadata for f in files}
+
+    for rebase in ("LEGACY", "CORRECTED"):
+        lake = Lake(str(tmp_path / "raw"), str(tmp_path / rebase / "trusted"), str(tmp_path / rebase / "refined"))
+        report = full_load(spark, lake, ["Simples", "Paises", "Cnaes"], rebase=rebase).collect()
+        assert {r["status"] for r in report} == {"succeeded"} and legacy(tmp_path / rebase) == {rebase == "LEGACY"}
+    report = release.refresh_and_load(spark, pages, str(tmp_path), URL, dataset="Simples", rebase="LEGACY").collect()
+    tables = Tables(spark, str(tmp_path))
+    assert report[0]["rows"] == 1 and str(tables.read("refined", "Simples").first()["data_de_opcao_pelo_simples"]) == "1500-01-01"
+    assert spark.conf.get(REBASE_CONF) == before
+
+
 def test_records_keep_every_byte(spark, tmp_path):
     every = bytes(b for b in range(256) if b != 10)
     text = b'"2";"c\x01d"\r\n' + every + b"\na\rb\r\n\r\nlast"
