@@ -1,7 +1,7 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 The softmax is factored by class. Frequent words are clustered by the company
-they keep; the end of a text is a class of its own, and so are all other words
+they keep in all training documents; the end of a text is a class of its own, and so are all other words
 together. Hashed features of the words before (bigram, trigram and skip) decide
 the class; within its class a word has its smoothed relative frequency. Counts
 cover every training document. Weights are trained in rounds over all of them:
@@ -14,12 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.llm.samples import bounded_sample, fold
-from registry_lake.llm.words import UPPER, lower_ascii, portions, word_array, words_of
+from registry_lake.llm.samples import fold
+from registry_lake.llm.words import UPPER, spans, word_array
 from registry_lake.session import Scratch
 
 #: Frequent words at most, and the longest that may be one.
@@ -30,37 +32,40 @@ FEATURES = 1 << 13
 ROUNDS = 2
 BATCH = 1 << 14
 RATE = 0.3
-#: Bounds of the sample from which words are clustered.
-SAMPLE_ROWS = 4_000
-SAMPLE_CHARS = 10_000_000
+#: The most frequent words: how often each of them is near a word places that word in a class.
 CONTEXT_WORDS = 96
 FOLDS = 7
 HELD_OUT = 2
 
 
-def sequences(texts: list[str | None], head: dict[str, int]):
-    """For each text its words and their places among the frequent words; other
-    words have the place after the last, and the end has the one after that."""
-    for text in texts:
-        words = words_of(lower_ascii(text)) if text else []
-        found = np.full(len(words) + 1, len(head) + 1)
-        found[:-1] = [head.get(w, len(head)) for w in words]
-        yield words, found
-
-
-def features(places: list[np.ndarray]) -> np.ndarray:
+def places(texts: pa.Array, head: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all ``texts``, the place of every word and end among the frequent
+    words, and where each text begins in these. Other words have the place after the
+    last, and the end has the one after that."""
+    plain = pc.ascii_lower(pc.fill_null(texts, ""))
+    for space in "\t\n\v\f\r":
+        plain = pc.replace_substring(plain, space, " ")
+    split = pc.split_pattern(plain, " ")
+    words, text = pc.list_flatten(split), pc.list_parent_indices(split)
+    filled = pc.not_equal(words, "")
+    words, text = words.filter(filled), text.filter(filled).to_numpy()
+    ends = np.cumsum(np.bincount(text, minlength=len(texts)) + 1) - 1
+    found = np.full(len(words) + len(texts), len(head) + 1)
+    found[np.arange(len(words)) + text] = pc.fill_null(pc.index_in(words, value_set=head), len(head)).to_numpy()
+    return words, found, np.append(0, ends[:-1] + 1)
+
+
+def features(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Hashed features of every token: bias, the word before, the two before, and
     the one before that alone. Texts do not see each other."""
-    out = []
-    for x in places:
-        x = np.concatenate(([-1, -1], x)).astype(np.uint64) + np.uint64(2)
-        one, two = x[1:-1], x[:-2]
-        mixed = (one * np.uint64(0x9E3779B97F4A7C15), (one * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (two * np.uint64(0x165667B19E3779F9)),
-                 two * np.uint64(0xD6E8FEB86659FD93) + np.uint64(1))
-        slots = [np.zeros(len(one), np.int64)]
-        slots += [1 + ((m ^ (m >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)).astype(np.int64) % (FEATURES - 1) for m in mixed]
-        out.append(np.stack(slots, 1))
-    return np.concatenate(out)
+    x = np.concatenate(([-1, -1], found)).astype(np.uint64) + np.uint64(2)
+    one, two = x[1:-1].copy(), x[:-2].copy()
+    one[firsts] = two[firsts] = two[np.minimum(firsts + 1, len(two) - 1)] = 1
+    mixed = (one * np.uint64(0x9E3779B97F4A7C15), (one * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (two * np.uint64(0x165667B19E3779F9)),
+             two * np.uint64(0xD6E8FEB86659FD93) + np.uint64(1))
+    slots = [np.zeros(len(one), np.int64)]
+    slots += [1 + ((m ^ (m >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)).astype(np.int64) % (FEATURES - 1) for m in mixed]
+    return np.stack(slots, 1)
 
 
 def class_logs(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -71,20 +76,43 @@ def class_logs(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
-def clustered(samples: list[np.ndarray], size: int) -> np.ndarray:
-    """A class for each of ``size`` frequent words by the most frequent words around
-    it, -1 for words that the sample does not place."""
-    near = np.zeros((size + 2, 2 * CONTEXT_WORDS), np.float32)
-    joined = np.concatenate([np.append(x, [size + 1] * 2) for x in samples])
-    for step in (1, 2):
-        for side, (word, other) in enumerate(((joined[step:], joined[:-step]), (joined[:-step], joined[step:]))):
-            close = other < CONTEXT_WORDS
-            np.add.at(near, (word[close], other[close] + side * CONTEXT_WORDS), 1)
-    near = np.sqrt(near[:size])
+def _near(head: pa.Array):
+    """How often each frequent word has each of the most frequent ones one or two
+    words before or after it in a task's texts, where it has."""
+    def run(batches):
+        size, width = len(head), 2 * CONTEXT_WORDS
+        near = np.zeros(size * width, np.int32)
+        for batch in batches:
+            for a, b in spans(batch["text"]):
+                _, found, firsts = places(batch["text"][a:b], head)
+                text = np.repeat(np.arange(b - a), np.diff(np.append(firsts, len(found))))
+                for step in (1, 2):
+                    for side, (word, other) in enumerate(((found[step:], found[:-step]), (found[:-step], found[step:]))):
+                        close = (other < min(CONTEXT_WORDS, size)) & (word < size) & (text[step:] == text[:-step])
+                        np.add.at(near, word[close] * width + (other[close] + side * CONTEXT_WORDS), 1)
+        cells = np.flatnonzero(near)
+        for k in range(0, len(cells), BATCH):
+            part = cells[k:k + BATCH]
+            yield pa.RecordBatch.from_pydict({"cell": part.astype(np.int32), "times": near[part]})
+    return run
+
+
+def company(docs: DataFrame, head: pa.Array) -> np.ndarray:
+    """For each frequent word how often the most frequent ones stand before and after
+    it in all of ``docs``."""
+    cells = docs.select("text").mapInArrow(_near(head), "cell int, times int").groupBy("cell").agg(F.sum("times").cast("double").alias("times")).toPandas()
+    near = np.zeros(len(head) * 2 * CONTEXT_WORDS, np.float32)
+    near[cells["cell"]] = cells["times"]
+    return near.reshape(len(head), 2 * CONTEXT_WORDS)
+
+
+def clustered(near: np.ndarray) -> np.ndarray:
+    """A class for each frequent word by the ``company`` it keeps, -1 for words that keep none."""
+    near = np.sqrt(near)
     length = np.sqrt((near ** 2).sum(1))
     placed = length > 0
     near[placed] /= length[placed, None]
-    found = np.full(size, -1)
+    found = np.full(len(near), -1)
     if placed.any():
         points, rng = near[placed], np.random.default_rng(0)
         centres = points[rng.choice(min(len(points), 2000), CLASSES)]
@@ -99,7 +127,7 @@ def clustered(samples: list[np.ndarray], size: int) -> np.ndarray:
 
 @dataclass
 class Model:
-    head: dict[str, int]
+    head: pa.Array
     counts: np.ndarray  # of the frequent words, of all others together, of the end
     classes: np.ndarray  # in the same order
     tokens: int
@@ -131,15 +159,14 @@ def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
     return counts.where(F.col("c") >= least).toPandas().sort_values(["c", "word"], ascending=[False, True], ignore_index=True)
 
 
-def _improved(weights: np.ndarray, head: dict[str, int], classes: np.ndarray):
+def _improved(weights: np.ndarray, head: pa.Array, classes: np.ndarray):
     """Each task's weights after its documents, in parts, with its tokens."""
     def run(batches):
         own, squares, seen = weights.astype(np.float32).copy(), np.full(weights.shape, 1e-2, np.float32), 0
         for batch in batches:
-            texts = [t if isinstance(t, str) else None for t in batch["text"]]
-            for a, b in portions(texts, 500_000):
-                places = [x for _, x in sequences(texts[a:b], head)]
-                found, target = features(places), classes[np.concatenate(places)]
+            for a, b in spans(batch["text"]):
+                _, joined, firsts = places(batch["text"][a:b], head)
+                found, target = features(joined, firsts), classes[joined]
                 for k in range(0, len(target), BATCH):
                     f, y = found[k:k + BATCH], target[k:k + BATCH]
                     error = -np.exp(class_logs(own, f))
@@ -151,7 +178,7 @@ def _improved(weights: np.ndarray, head: dict[str, int], classes: np.ndarray):
                 seen += len(target)
         if seen:
             parts = np.array_split(((own - weights) * seen).astype(np.float64), 16)
-            yield pd.DataFrame({"part": range(16), "seen": float(seen), "change": [p.ravel() for p in parts]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(16), pa.int32()), "seen": [float(seen)] * 16, "change": [p.ravel() for p in parts]})
     return run
 
 
@@ -164,11 +191,9 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     texts = docs.count()
     tokens, types = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     top = most_frequent(counts.where(F.length("word") <= LONGEST_HEAD), HEAD)
-    sample = bounded_sample(docs.select("doc_id", "text"), SAMPLE_ROWS, SAMPLE_CHARS)["text"].tolist()
-    places = [x for _, x in sequences(sample, {w: i for i, w in enumerate(top["word"])})]
-    label = clustered(places, len(top)) if places else np.full(len(top), -1)
+    label = clustered(company(docs, pa.array(top["word"], pa.string())))
     top, label = top[label >= 0], label[label >= 0]
-    head = {w: i for i, w in enumerate(top["word"])}
+    head = pa.array(top["word"], pa.string())
     known = top["c"].to_numpy("int64")
     amounts = np.concatenate((known, [tokens - known.sum(), texts])).astype(np.int64)
     classes = np.concatenate((label, [CLASSES, CLASSES + 1])).astype(np.int64)
@@ -176,7 +201,7 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
     weights[0] = np.log(np.bincount(classes, amounts + 1.0, CLASSES + 2) + 1e-3)
     for r in range(ROUNDS):
         part = docs.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(ROUNDS)) == r).select("text")
-        changes = part.mapInPandas(_improved(weights, head, classes), "part int, seen double, change array<double>") \
+        changes = part.mapInArrow(_improved(weights, head, classes), "part int, seen double, change array<double>") \
             .groupBy("part").applyInPandas(_summed, "part int, seen double, change array<double>").orderBy("part").collect()
         if changes:
             change = np.concatenate([np.array(c["change"]) / c["seen"] for c in changes])
@@ -189,24 +214,20 @@ def _scored(model: Model):
     def run(batches):
         rest, number = len(model.head), TaskContext.get().partitionId() << 36
         for batch in batches:
-            texts = [t if isinstance(t, str) else None for t in batch["text"]]
-            for a, b in portions(texts, 500_000):
-                rows = []
-                found = list(sequences(texts[a:b], model.head))
-                slots = features([x for _, x in found])
-                joined = np.concatenate([x for _, x in found])
-                target = model.classes[joined]
+            for a, b in spans(batch["text"]):
+                words, joined, firsts = places(batch["text"][a:b], model.head)
+                slots, target = features(joined, firsts), model.classes[joined]
                 logs = np.concatenate([class_logs(model.weights, slots[k:k + BATCH])[np.arange(len(target[k:k + BATCH])), target[k:k + BATCH]]
                                        for k in range(0, len(target), BATCH)]).astype(float) / np.log(10) + model.inner[joined]
-                firsts = np.cumsum([0] + [len(x) for _, x in found[:-1]])
-                score, base = np.add.reduceat(logs, firsts), np.add.reduceat(model.base[joined], firsts)
-                for (words, x), s, p in zip(found, score, base):
-                    others = [words[i] for i in np.flatnonzero(x[:-1] == rest)]
-                    rows.append((number, len(x), len(x) - len(others) - (model.counts[-1] == 0), s, p, others))
-                    number += 1
-                out = pd.DataFrame(rows, columns=["row", "n_tokens", "n_known", "score", "base_score", "others"])
-                out.insert(1, "doc_id", batch["doc_id"].iloc[a:b].astype("Int64").array)
-                yield out
+                tokens = np.diff(np.append(firsts, len(joined)))
+                others = np.add.reduceat(joined == rest, firsts, dtype=np.int64)
+                rare = words.filter(pa.array(joined[joined <= rest] == rest))
+                yield pa.RecordBatch.from_pydict({
+                    "row": number + np.arange(b - a), "doc_id": batch["doc_id"][a:b], "n_tokens": tokens,
+                    "n_known": tokens - others - int(model.counts[-1] == 0), "score": np.add.reduceat(logs, firsts),
+                    "base_score": np.add.reduceat(model.base[joined], firsts),
+                    "others": pa.ListArray.from_arrays(np.append(0, np.cumsum(others)).astype(np.int32), rare)})
+                number += b - a
     return run
 
 
@@ -220,7 +241,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     do in the unigram. Null and empty texts consist of the end alone."""
     scratch = Scratch(docs.sparkSession, "maxent-scores")
     schema = "row long, doc_id long, n_tokens long, n_known long, score double, base_score double, others array<string>"
-    parts = scratch.store(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_scored(model), schema))
+    parts = scratch.store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scored(model), schema))
     rare = parts.select("row", F.explode("others").alias("word")).join(counts, "word") \
         .groupBy("row").agg(F.count(F.lit(1)).alias("seen"), F.sum(F.log10(F.col("c") + 1.0)).alias("logs"))
     more = F.coalesce("logs", F.lit(0.0))

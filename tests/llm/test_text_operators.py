@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -252,6 +253,18 @@ def test_scores_of_the_language_model(docs, rows):
     assert (got["n_known"] == got["n_tokens"]).all() and got["score"].sum() > got["base_score"].sum()
 
 
+def test_words_are_clustered_by_all_documents(spark):
+    """Each word is in one document only, and none is left out of the classes."""
+    texts = [f"the W{i} w{i}\tof" for i in range(6000)]
+    many = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = maxent.train(many, maxent.word_counts(many))
+    assert sorted(model.head.to_pylist()) == sorted(["the", "of", *(f"w{i}" for i in range(6000))])
+    near = maxent.company(many, pa.array(["of", "the", "w7"]))
+    at = {(w, side * maxent.CONTEXT_WORDS + other): n for w, side, other, n in (
+        (0, 0, 2, 2), (1, 1, 2, 2), (2, 0, 1, 2), (2, 0, 2, 1), (2, 1, 0, 2), (2, 1, 2, 1))}
+    assert {(int(w), int(c)): int(near[w, c]) for w, c in zip(*near.nonzero())} == at
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     file = tokens.tokenizer_file()
