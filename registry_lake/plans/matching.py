@@ -2,8 +2,8 @@
 
 Records reviewed by hand teach a classifier which pairs belong together: how alike the
 names are, how the masked numbers compare, whether age band and company agree. Only pairs
-that share a selective key are looked at, and equal records count as one, so a frequent
-name or number adds no pairs. Persons are the connected components of the accepted pairs.
+that share a selective key are looked at, and equal records count as one, whatever their
+company, so a frequent name or number adds no pairs. Persons are the connected components of the accepted pairs.
 """
 
 from __future__ import annotations
@@ -43,27 +43,36 @@ def forms(records: DataFrame, record_id: str = "revisao_id") -> tuple[DataFrame,
     return distinct, rows.select("record", "form")
 
 
-def keys(words: Column) -> Column:
+def number_keys(words: Column) -> Column:
     """What a form shares with those it is compared with: its number and the sound of a
-    name, its number but for one digit and the sound of both names, or its company and the
-    sound of a name."""
+    name, or its number but for one digit and the sound of both names."""
     first, last = F.soundex(F.get(words, F.lit(0))), F.soundex(F.element_at(words, -1))
     but_one = [F.concat_ws("|", F.lit(f"d{i}"), F.concat(F.expr(f"left(number, {i})"), F.expr(f"substring(number, {i + 2})")), first, last)
                for i in range(6)]
     numbered = F.array(F.concat_ws("|", F.lit("f"), "number", first), F.concat_ws("|", F.lit("l"), "number", last), *but_one)
+    return F.when(F.col("number").isNotNull(), numbered).otherwise(F.array().cast("array<string>"))
+
+
+def company_keys(words: Column) -> Column:
+    """The company of a form and the sound of a name. Forms of one company that share a
+    number key share one of these too."""
+    first, last = F.soundex(F.get(words, F.lit(0))), F.soundex(F.element_at(words, -1))
     company = F.array(F.concat_ws("|", F.lit("c"), "company", first), F.concat_ws("|", F.lit("e"), "company", last))
-    none = F.array().cast("array<string>")
-    return F.concat(F.when(F.col("number").isNotNull(), numbered).otherwise(none), F.when(F.col("company").isNotNull(), company).otherwise(none))
+    return F.when(F.col("company").isNotNull(), company).otherwise(F.array().cast("array<string>"))
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs of forms (``a``, ``b``) that share a key, with their features. Numbers that
-    differ in more than one digit belong to different persons, such as relatives who own a
-    company together."""
-    words = F.split("name", " ")
-    keyed = distinct.select("form", F.explode(F.array_distinct(keys(words))).alias("key"))
-    pairs = keyed.select(F.col("form").alias("a"), "key").join(keyed.select(F.col("form").alias("b"), "key"), "key") \
+def sharing(distinct: DataFrame, *kinds) -> DataFrame:
+    """Pairs of forms (``a``, ``b``) that share a key of one of the ``kinds``."""
+    keys = F.concat(*[kind(F.split("name", " ")) for kind in kinds])
+    keyed = distinct.select("form", F.explode(F.array_distinct(keys)).alias("key"))
+    return keyed.select(F.col("form").alias("a"), "key").join(keyed.select(F.col("form").alias("b"), "key"), "key") \
         .where("a < b").select("a", "b").distinct()
+
+
+def compared(pairs: DataFrame, distinct: DataFrame, *more: Column) -> DataFrame:
+    """``pairs`` with their features and ``more`` columns of the two forms ``x`` and ``y``.
+    Numbers that differ in more than one digit belong to different persons, such as
+    relatives who own a company together."""
     side = lambda s: distinct.select(F.struct("*").alias(s), F.col("form").alias(s + "_form"))
     both = pairs.join(side("x"), F.col("a") == F.col("x_form")).join(side("y"), F.col("b") == F.col("y_form"))
     both = both.where(F.coalesce(F.levenshtein("x.digits", "y.digits") <= 1, F.lit(True)))
@@ -80,7 +89,12 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
         "band_distance": F.coalesce(F.abs(F.col("x.band") - F.col("y.band")), F.lit(1)).cast("double"),
         "same_company": F.coalesce((F.col("x.company") == F.col("y.company")).cast("double"), F.lit(0.0)),
     }
-    return both.select("a", "b", *[v.alias(k) for k, v in features.items()])
+    return both.select("a", "b", *more, *[v.alias(k) for k, v in features.items()])
+
+
+def candidate_pairs(distinct: DataFrame) -> DataFrame:
+    """All pairs of forms that share a key, with their features."""
+    return compared(sharing(distinct, number_keys, company_keys), distinct)
 
 
 def learn(reviewed: DataFrame, path: str) -> PipelineModel:
@@ -97,14 +111,51 @@ def learn(reviewed: DataFrame, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _apart(p: str, q: str) -> Column:
+    """Whether two forms belong to different companies, as far as known."""
+    return F.coalesce(F.col(f"{p}.company") != F.col(f"{q}.company"), F.lit(True))
+
+
+def links(distinct: DataFrame, model: PipelineModel, scratch: Scratch) -> DataFrame:
+    """``src`` and ``dst`` of links that connect the same forms as all accepted
+    candidate pairs do.
+
+    Forms that differ in their company alone share a ``look``. Between companies the model
+    judges all forms of two looks alike, so it judges the looks once: partners in many
+    companies add as many links as they have forms, not as many as these have pairs."""
+    good = vector_to_array("probability")[1] >= ACCEPTED
+    within = model.transform(compared(sharing(distinct, company_keys), distinct)).where(good).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    form = F.struct("company", "form")
+    looks = scratch.store(distinct.where("number is not null").groupBy("look", "name", "digits", "band", "number")
+                          .agg(F.min(form).alias("low"), F.max(form).alias("high"))
+                          .withColumnRenamed("look", "form").withColumn("company", F.lit(None).cast("string")))
+    itself = looks.where("low.form != high.form").select(F.col("form").alias("a"), F.col("form").alias("b"))
+    link = F.coalesce(*[F.when(_apart(p, q), F.struct(F.col(f"{p}.form").alias("src"), F.col(f"{q}.form").alias("dst")))
+                        for p, q in (("x.low", "y.low"), ("x.low", "y.high"), ("x.high", "y.low"))])
+    judged = model.transform(compared(sharing(looks, number_keys).unionByName(itself), looks, link.alias("link")).where("link is not null"))
+    judged = scratch.store(judged.select("a", "b", "link.*", good.alias("good")).where("good or a = b"))
+    between = judged.where("a != b")
+    one = judged.where("a = b and good").select(F.col("a").alias("look"), "src")
+    found = within.unionByName(between.select("src", "dst")).unionByName(distinct.join(one, "look").select("src", F.col("form").alias("dst")))
+    loose = judged.where("a = b and not good").select("a")
+    if loose.isEmpty():
+        return found
+    # forms of these looks are linked through other looks only: each with the first and last of those
+    turned = between.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    touched = between.select("a", "b").join(loose, "a", "left_semi").unionByName(turned.join(loose, "a", "left_semi"))
+    touched = touched.unionByName(touched.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    ends = looks.select(F.col("form").alias("b"), F.explode(F.array("low", "high")).alias("q"))
+    more = touched.join(distinct.select(F.col("look").alias("a"), form.alias("p")), "a").join(ends, "b").where(_apart("p", "q"))
+    return found.unionByName(more.select(F.col("p.form").alias("src"), F.col("q.form").alias("dst")))
+
+
 def match(records: DataFrame, model: PipelineModel, record_id: str = "revisao_id") -> DataFrame:
     """``record_id`` of every record and a ``person_id`` equal for records of one person."""
     scratch = Scratch(records.sparkSession, "matched")
     distinct, members = forms(records, record_id)
-    distinct, members = scratch.store(distinct), scratch.store(members)
-    scored = model.transform(candidate_pairs(distinct))
-    links = scored.where(vector_to_array("probability")[1] >= ACCEPTED).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    persons = connected_components(scratch.store(links)).select(F.col("node").alias("form"), "component")
+    look = F.xxhash64("name", F.coalesce("digits", F.lit("-")), F.coalesce("band", F.lit(-1)))
+    distinct, members = scratch.store(distinct.withColumn("look", look)), scratch.store(members)
+    persons = connected_components(scratch.store(links(distinct, model, scratch))).select(F.col("node").alias("form"), "component")
     return members.join(persons, "form", "left").select(F.col("record").alias(record_id), F.coalesce("component", "form").alias("person_id"))
 
 
@@ -138,6 +189,7 @@ def partner_identity_resolution(spark: SparkSession, root: str, out: str | None
     fields = ["cnpj_basico", "nome_do_socio_ou_razao_social", "cnpj_ou_cpf_do_socio", "faixa_etaria"]
     people = C.read_table(spark, root, C.PARTNERS).where(is_code("identificador_de_socio", PERSON)).select(*fields).distinct() \
         .withColumn("record_id", F.xxhash64(*[F.coalesce(c, F.lit("\u0000")) for c in fields]))
+    people = Scratch(spark, "partners").store(people)
     reviewed = C.read_table(spark, root, C.REVIEWED_PARTNERS).where("uso = 'treino'")
     model = learn(reviewed, f"{out or workspace(spark, 'partner-identity')}/model")
     return people.join(match(people, model, "record_id"), "record_id").select(*fields, "person_id")
