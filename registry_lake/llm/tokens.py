@@ -20,11 +20,12 @@ import os
 import re
 import zlib
 from array import array
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,11 @@ BLOCK = 4096
 END_OF_DOCUMENT = 2
 #: Ids in one file, after which a task begins another.
 FILE_IDS = 1 << 27
-#: Distinct parts after which a task forgets those it has not met since the last
-#: time; bytes of text held at once; parts encoded together; characters of a piece.
+#: Distinct parts after which a task forgets those that the last portion of text did
+#: not have; bytes of a portion; parts merged together; characters of a piece.
 REMEMBERED = 300_000
-PORTION = 1 << 22
-LINES = 500
+PORTION = 1 << 24
+LINES = 2000
 PIECE = 1 << 18
 #: A place between letters or digits at which a part begins in any text.
 BETWEEN = re.compile(r"(?<=[^\W_])(?= [^\W_]|[、。，！？])").search
@@ -50,7 +51,12 @@ BETWEEN = re.compile(r"(?<=[^\W_])(?= [^\W_]|[、。，！？])").search
 #: cuts them before it merges within the parts.
 LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_TEXT = re.compile(f"[\t\n\r -~\u00a1\u00a7\u00ab\u00b0\u00b7\u00bb\u00bf\u2010-\u2027{LATIN}]*").fullmatch
-PARTS = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\\s0-9{LATIN}]+|\\s+(?!\\S)|\\s+").findall
+LETTERS_ONLY = f"^ ?[{LATIN}]*$"
+PART = f"('(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\\s0-9{LATIN}]+|\\s+)"
+#: Stands between parts; Latin texts have none. A space begins a part if no white space
+#: follows it. Of more white space before a part the last character is a part by itself.
+MARK = "\0"
+WORD_START, NO_WORD, LAST_SPACE = r" ([^\s])", r" (\s|$)", f"(\\s)(\\s){MARK}"
 NULL_ID = np.iinfo(np.int64).min
 
 
@@ -60,63 +66,110 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 class Encoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers, as the library
-    gives them. Merges never cross the parts of a text, so each distinct part of
-    Latin texts is encoded once while it is remembered; other texts, and those that
-    name a special token, are encoded as they are.
+    gives them. Merges never cross the parts of a text, so each distinct word of
+    Latin texts is cut into parts once a portion, and each distinct part is merged once
+    while it is remembered; other texts, and those that name a special token, are
+    encoded as they are.
 
-    Memory stays bounded: long texts are encoded piece by piece, and the parts
-    remembered are those of the last two spans of ``remembered`` parts."""
+    Memory stays bounded: long texts are encoded piece by piece, and of more than
+    ``remembered`` parts only those of the last portion are kept."""
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = CharDelimiterSplit(MARK)
         self.bytes = np.zeros(self.vocabulary, np.int64)
         for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.bytes[i] = len(token)  # one character stands for one byte
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        self.parts, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _new_parts(self, parts: list[str]):
-        """Ids of parts without white space at their end. Many are encoded as the
-        lines of one text; the bytes that its ids stand for tell them apart."""
+    def _merged(self, parts: pa.Array) -> pa.Array:
+        """Ids of each part. Many are merged at once; the bytes that ids stand for tell
+        which part they belong to."""
+        found, stops, count = [np.empty(0, "<u4")], [np.zeros(1, np.int64)], 0
         for a in range(0, len(parts), LINES):
-            lines = parts[a:a + LINES]
-            ids = np.frombuffer(self._ids(["\n".join(lines)])[0], "<u4")
-            ends = np.cumsum([len(x.encode()) + 1 for x in lines]) - 1
-            last = np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1
-            data, first = ids.tobytes(), 0
-            for line, stop in zip(lines, (4 * last).tolist()):
-                yield line, data[first:stop]
-                first = stop + 4  # after the line feed
-
-    def _learn(self, distinct: set[str]) -> None:
-        if len(self.known) > self.remembered:
-            self.before, self.known = self.known, {}
-        new = distinct.difference(self.known)
-        again = new.intersection(self.before)
-        self.known.update((x, self.before[x]) for x in again)
-        spaces = [x for x in new if x[-1].isspace()]
-        self.known.update(zip(spaces, self._ids(spaces)))
-        self.known.update(self._new_parts(list(new.difference(again, spaces))))
+            some = parts[a:a + LINES].to_numpy(zero_copy_only=False)
+            text = np.frombuffer(MARK.join([*some, ""]).encode(), np.uint8)
+            letters = LETTERS[text].tobytes().decode("utf-16-le")
+            ids = np.array(self.merger.encode_batch_fast([letters], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(text == ord(MARK)) - np.arange(len(some))
+            found.append(ids)
+            stops.append(count + np.searchsorted(np.cumsum(self.bytes[ids]), ends, "right"))
+            count += len(ids)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(stops), pa.int32()), pa.array(np.concatenate(found)))
+
+    def _part_ids(self, parts: pa.Array) -> pa.Array:
+        """Ids of each of the distinct ``parts``."""
+        place = pc.index_in(parts, value_set=self.parts)
+        new = parts.filter(place.is_null())
+        ids = pa.concat_arrays([self.ids, self._merged(new)])
+        place = pc.replace_with_mask(place, place.is_null(), pa.array(range(len(self.parts), len(ids)), pa.int32()))
+        if len(ids) > self.remembered:
+            self.parts, self.ids = parts, ids.take(place)
+            return self.ids
+        self.parts, self.ids = pa.concat_arrays([self.parts, new]), ids
+        return ids.take(place)
+
+    def _latin(self, texts: list[str]) -> list[bytes]:
+        ids = by_piece(marked_words(pa.array(texts, pa.string())), lambda words: by_piece(marked_parts(words), self._part_ids))
+        data, edges = ids.values.to_numpy(), ids.offsets.to_numpy()
+        return [data[a:b].tobytes() for a, b in zip(edges, edges[1:])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         cut = [list(cuts(t or "")) for t in texts]
         pieces = [p for x in cut for p in x]
-        parts = [PARTS(t) if LATIN_TEXT(t) and not self.special(t) else None for t in pieces]
-        self._learn(set().union(*filter(None, parts)))
-        found = (self._ids([t])[0] if x is None else b"".join(map(self.known.__getitem__, x)) for t, x in zip(pieces, parts))
+        latin = [bool(LATIN_TEXT(t)) and not self.special(t) for t in pieces]
+        known = iter(self._latin(list(compress(pieces, latin))))
+        found = (next(known) if x else self._ids([t])[0] for t, x in zip(pieces, latin))
         return [b"".join(islice(found, len(x))) for x in cut]
 
 
+def by_piece(marked: pa.Array, ids_of) -> pa.Array:
+    """Ids of each text, put together from ``ids_of`` the distinct pieces between marks."""
+    split = pc.split_pattern(marked, MARK)
+    pieces = split.flatten().dictionary_encode()
+    found = ids_of(pieces.dictionary).take(pieces.indices)
+    return pa.ListArray.from_arrays(found.offsets.take(split.offsets), found.values)
+
+
+def marked_words(texts: pa.Array) -> pa.Array:
+    """Latin texts with a mark before every space that begins a part."""
+    marked, others = pc.replace_substring(texts, " ", MARK + " "), pc.match_substring_regex(texts, NO_WORD)
+    if not pc.any(others).as_py():
+        return marked
+    return pc.replace_with_mask(marked, others, pc.replace_substring_regex(texts.filter(others), WORD_START, MARK + r" \1"))
+
+
+def marked_parts(words: pa.Array) -> pa.Array:
+    """Words of Latin texts with a mark before every part."""
+    others = pc.invert(pc.match_substring_regex(words, LETTERS_ONLY))
+    marked = pc.replace_substring_regex(words.filter(others), PART, MARK + r"\1")
+    return pc.replace_with_mask(words, others, pc.replace_substring_regex(marked, LAST_SPACE, rf"\1{MARK}\2{MARK}"))
+
+
+def _letters() -> np.ndarray:
+    """The letter by which byte-level BPE writes each byte: itself if it is a visible
+    character of Latin-1, else the next one from U+0100 on. ``MARK`` stays as it is."""
+    visible = np.isin(np.arange(256), [*range(33, 127), *range(161, 173), *range(174, 256)])
+    letters = np.where(visible, np.arange(256), 255 + np.cumsum(~visible)).astype("<u2")
+    letters[ord(MARK)] = ord(MARK)
+    return letters
+
+
+LETTERS = _letters()
+
+
 def cuts(text: str):
     """The pieces of a text: a long one is cut every ``PIECE`` characters or later,
     before a space or a mark between words, which does not change its ids."""

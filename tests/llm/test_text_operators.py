@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from registry_lake.llm import language, maxent, mixing, outliers, packing, samples, simhash, tokens, toxicity
 from registry_lake.session import workspace
@@ -106,6 +107,16 @@ def test_encoder_equals_the_library(monkeypatch):
     assert encoder.encode(texts) == want and encoder.encode(texts[::-1]) == want[::-1]
 
 
+def test_marks_stand_where_the_library_cuts():
+    rng, marks = random.Random(6), ["a", "Bé", "'s", "'ll", "12", ".", ",-", " ", "  ", "\n", "\t\r\n"]
+    texts = ["".join(rng.choices(marks, k=rng.randint(0, 30))) for _ in range(3000)]
+    words = [t.split(tokens.MARK) for t in tokens.marked_words(pa.array(texts)).to_pylist()]
+    marked = tokens.marked_parts(pa.array(["".join(w) for t in words for w in t])).to_pylist()
+    found = iter([[p for p in m.split(tokens.MARK) if p] for m in marked])
+    want = [[t[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(t)] for t in texts]
+    assert [[p for _ in w for p in next(found)] for w in words] == want
+
+
 def test_ids_beyond_the_width_are_an_error():
     with pytest.raises(ValueError):
         tokens.pack(np.array([1, 70_000], "<u4"), 16)
