@@ -99,10 +99,11 @@ def _near(head: pa.Array):
 
 def company(docs: DataFrame, head: pa.Array) -> np.ndarray:
     """For each frequent word how often the most frequent ones stand before and after
-    it in all of ``docs``."""
-    cells = docs.select("text").mapInArrow(_near(head), "cell int, times int").groupBy("cell").agg(F.sum("times").cast("double").alias("times")).toPandas()
+    it in all of ``docs``. The counts arrive as Arrow batches of a few bytes a cell."""
+    cells = docs.select("text").mapInArrow(_near(head), "cell int, times int").groupBy("cell").agg(F.sum("times").cast("float").alias("times")).toArrow()
     near = np.zeros(len(head) * 2 * CONTEXT_WORDS, np.float32)
-    near[cells["cell"]] = cells["times"]
+    for batch in cells.to_batches(BATCH):
+        near[batch["cell"]] = batch["times"]
     return near.reshape(len(head), 2 * CONTEXT_WORDS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -276,6 +277,18 @@ def test_words_are_clustered_by_all_documents(spark):
     assert {(int(w), int(c)): int(near[w, c]) for w, c in zip(*near.nonzero())} == at
 
 
+def test_counts_of_company_take_little_memory_where_they_arrive(spark):
+    words = [f"c{i}" for i in range(maxent.CONTEXT_WORDS)] + [f"w{i}" for i in range(2000)]
+    around = F.array([F.lit(w) for w in words[:maxent.CONTEXT_WORDS]])
+    one = F.concat(F.lit("w"), F.col("id").cast("string"))
+    docs = spark.range(2000).select(F.array_join(F.transform(around, lambda c: F.concat_ws(" ", one, c)), " ").alias("text"))
+    tracemalloc.start()
+    near = maxent.company(docs, pa.array(words))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (near > 0).sum() > 300_000 and peak < 10 * near.nbytes
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     file = tokens.tokenizer_file()
