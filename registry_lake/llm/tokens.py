@@ -42,7 +42,7 @@ FILE_IDS = 1 << 27
 #: Distinct parts after which a task forgets those that the last portion of text did
 #: not have; bytes of a portion; parts merged together; characters of a piece.
 REMEMBERED = 300_000
-PORTION = 1 << 24
+PORTION = 1 << 22
 LINES = 2000
 PIECE = 1 << 18
 #: A place between letters or digits at which a part begins in any text.
